@@ -60,7 +60,7 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
     for name in TABLES:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
