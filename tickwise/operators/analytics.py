@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.functions import (
     daily_return,
@@ -28,6 +29,14 @@ from tickwise.functions import (
 TRADING_DAYS_PER_YEAR = 250
 
 
+def bar_date(bars: DataFrame) -> F.Column:
+    """The bar's calendar date: the column itself when the bars are already
+    typed, else the strict reading of the date text."""
+    if isinstance(bars.schema["date"].dataType, T.DateType):
+        return F.col("date")
+    return strict_date("date")
+
+
 def parse_bar_dates(bars: DataFrame) -> DataFrame:
     """Every bar's date text beside its strict ``yyyy-MM-dd`` reading."""
     return bars.select(
@@ -40,7 +49,7 @@ def parse_bar_dates(bars: DataFrame) -> DataFrame:
 def daily_returns(bars: DataFrame) -> DataFrame:
     """Per bar: parsed date, ticker as stored and the rounded daily return."""
     return bars.select(
-        strict_date("date").alias("date"),
+        bar_date(bars).alias("date"),
         F.col("ticker"),
         daily_return().alias("daily_return"),
     )
@@ -53,7 +62,7 @@ def average_daily_return(bars: DataFrame) -> DataFrame:
     Aggregates integer cents (partial aggregation before the shuffle), then
     rounds the exact mean once.
     """
-    per_row = bars.select(strict_date("date").alias("date"), return_cents().alias("cents"))
+    per_row = bars.select(bar_date(bars).alias("date"), return_cents().alias("cents"))
     return per_row.groupBy("date").agg(
         mean_cents_rounded(F.sum("cents"), F.count("cents")).alias("avg_daily_return")
     )
@@ -62,7 +71,7 @@ def average_daily_return(bars: DataFrame) -> DataFrame:
 def with_traded_value(bars: DataFrame) -> DataFrame:
     """Every bar with its parsed date and ``traded_value`` = volume x close."""
     return bars.select(
-        strict_date("date").alias("date"),
+        bar_date(bars).alias("date"),
         "open",
         "high",
         "low",
