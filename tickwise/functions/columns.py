@@ -106,3 +106,20 @@ def row_hash(ticker: str | Column, date: str | Column) -> Column:
     """
     key = F.concat(_col(ticker), F.lit("|"), F.date_format(_col(date), "yyyy-MM-dd"))
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
+
+
+_NTZ_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
+
+def wall_clock_instant(ts_ntz: str | Column) -> Column:
+    """A zone-less wall-clock timestamp as the TIMESTAMP instant of the same
+    wall-clock reading in UTC, independent of the session time zone. Event-time
+    watermarks need TIMESTAMP columns; this keeps clock-aligned windows exact
+    across daylight-saving changes."""
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), _col(ts_ntz))
+    return F.timestamp_micros(micros)
+
+
+def instant_wall_clock(ts: str | Column) -> Column:
+    """Inverse of ``wall_clock_instant``: the UTC wall-clock reading, zone-less."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_NTZ_EPOCH))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import bars as bar_ops
-from tickwise.operators import metrics, summaries
+from tickwise.operators import forecast, metrics, summaries
 from tickwise.session import new_job_dir
 from tickwise.sources import read_table, write_parquet
 
@@ -143,3 +143,13 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error measures of the stand-in forecast close = open over every bar."""
     raw = _raw(spark, base_dir)
     return metrics.regression_metrics(raw, label="close", prediction="open")
+
+
+def naive_forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of the 'tomorrow equals today' forecast of each next close."""
+    return forecast.naive_forecast_metrics(_curated(spark, base_dir))
+
+
+def next_day_close_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-close forecasts for the last 250 dates, trained on earlier dates."""
+    return forecast.next_day_close_forecast(_curated(spark, base_dir)).predictions

@@ -142,3 +142,12 @@ def price_model_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
 def price_model_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The price-model job's one-row summary: winning parameters and errors."""
     return price_model_job(spark, base_dir).summary
+
+
+# Reference SQL (DuckDB dialect): the bar table as written by ``bars_to_parquet``.
+BARS_TO_PARQUET_SQL = """
+SELECT CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date,
+       open, high, low, close, volume, ticker, received_at
+FROM daily_bars
+"""
