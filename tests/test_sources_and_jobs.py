@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import analytics, forecast
 from tickwise.operators.bars import curated_bars
-from tickwise.plans import reference_jobs
+from tickwise.plans import whole_jobs
 from tickwise.sources import load_bars_csv, read_table, register_view, write_csv, write_parquet
 from tickwise.sources.bars import BAR_SCHEMA
 
@@ -61,7 +61,7 @@ def test_analysis_job_writes_sorted_results(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="analysis-")
     bar_file = scratch + "/bars"
     write_csv(read_table(spark, sf001, "daily_bars"), bar_file, header=True)
-    out = reference_jobs.stock_data_analysis(spark, bar_file, scratch + "/out", view_name="analysis_bars")
+    out = whole_jobs.stock_data_analysis(spark, bar_file, scratch + "/out", view_name="analysis_bars")
     expected = analytics.average_daily_return(read_table(spark, sf001, "daily_bars"))
     assert sorted(out.average_returns.collect(), key=str) == sorted(expected.collect(), key=str)
     dates = [r["date"] for r in spark.read.parquet(out.parquet_path).collect()]

@@ -1,6 +1,6 @@
 """Next-day close forecasting over curated bars.
 
-The reference model predicts a bar's close from inputs that contain it; these
+The price models predict a bar's close from inputs that contain it; these
 operators forecast the next bar's close from what is known at the current bar.
 ``naive_forecast_metrics`` measures the 'tomorrow equals today' baseline;
 ``next_day_close_forecast`` learns a shrunken linear model of the next
