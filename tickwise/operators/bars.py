@@ -207,10 +207,10 @@ CLEAN_TICKER_SQL = "upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g'))"
 CURATED_BARS_CTE = f"""
 cleaned AS (
   SELECT {STRICT_DATE_SQL} AS date, {CLEAN_TICKER_SQL} AS ticker,
-         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN CAST(open AS VARCHAR) = 'nan' THEN NULL ELSE open END AS open,
+         CASE WHEN CAST(high AS VARCHAR) = 'nan' THEN NULL ELSE high END AS high,
+         CASE WHEN CAST(low AS VARCHAR) = 'nan' THEN NULL ELSE low END AS low,
+         CASE WHEN CAST(close AS VARCHAR) = 'nan' THEN NULL ELSE close END AS close,
          volume, received_at
   FROM daily_bars
 ),
@@ -238,7 +238,7 @@ checked AS (
     list_filter([
       CASE WHEN b.parsed_date IS NULL THEN 'bad_date' END,
       CASE WHEN b.open IS NULL OR b.close IS NULL THEN 'null_price' END,
-      CASE WHEN b.high IS NULL OR b.low IS NULL OR isnan(b.high) OR isnan(b.low) OR b.high < b.low
+      CASE WHEN b.high IS NULL OR b.low IS NULL OR CAST(b.high AS VARCHAR) = 'nan' OR CAST(b.low AS VARCHAR) = 'nan' OR b.high < b.low
              OR (b.open IS NOT NULL AND (b.open < b.low OR b.open > b.high))
              OR (b.close IS NOT NULL AND (b.close < b.low OR b.close > b.high))
            THEN 'bad_range' END,

@@ -419,8 +419,8 @@ WITH f AS (
     + RETURN_SQL
     + """ AS daily_return
   FROM daily_bars
-  WHERE open IS NOT NULL AND NOT isnan(open) AND high IS NOT NULL AND NOT isnan(high)
-    AND low IS NOT NULL AND NOT isnan(low) AND close IS NOT NULL AND NOT isnan(close)
+  WHERE open IS NOT NULL AND CAST(open AS VARCHAR) <> 'nan' AND high IS NOT NULL AND CAST(high AS VARCHAR) <> 'nan'
+    AND low IS NOT NULL AND CAST(low AS VARCHAR) <> 'nan' AND close IS NOT NULL AND CAST(close AS VARCHAR) <> 'nan'
     AND volume IS NOT NULL
 )
 """

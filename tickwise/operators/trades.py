@@ -109,9 +109,13 @@ def trade_price_outliers(prints: DataFrame, high: float = 2.0, low: float = 0.5)
     prices. Joining it back on (ticker, date) leaves a heavily traded group to
     adaptive execution, which splits a skewed join partition across tasks.
     """
-    priced = distinct_prints(prints, ["trade_id", "ticker", "trade_ts", "price"]).where(
-        F.col("price").isNotNull()
-    ).withColumn("date", F.to_date("trade_ts"))
+    # Filters the join would infer are stated up front, so both uses of the
+    # distinct prints share one plan and Spark reuses its shuffle.
+    priced = (
+        prints.select("trade_id", "ticker", "trade_ts", "price", F.to_date("trade_ts").alias("date"))
+        .where(F.col("price").isNotNull() & F.col("ticker").isNotNull() & F.col("date").isNotNull())
+        .distinct()
+    )
     reference = priced.groupBy("ticker", "date").agg(
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").alias("reference_price")
     )
