@@ -34,6 +34,7 @@ CASES = [
     (jobs.ticker_market_beta, summaries.TICKER_MARKET_BETA_SQL),
     (jobs.feature_correlation, summaries.FEATURE_CORRELATION_SQL),
     (jobs.regression_metrics, metrics.REGRESSION_METRICS_SQL),
+    (jobs.percent_return_volatility, summaries.PERCENT_RETURN_VOLATILITY_SQL),
 ]
 
 

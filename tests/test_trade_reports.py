@@ -22,6 +22,7 @@ CASES = [
     (jobs.trade_price_outliers, trades.TRADE_PRICE_OUTLIERS_SQL),
     (jobs.late_trade_prints, trades.LATE_TRADE_PRINTS_SQL),
     (jobs.bar_trade_reconciliation, trades.BAR_TRADE_RECONCILIATION_SQL),
+    (jobs.bar_trade_vwap_gap, trades.BAR_TRADE_VWAP_GAP_SQL),
 ]
 
 

@@ -87,7 +87,31 @@ def next_day_close_forecast(curated: DataFrame, test_dates: int = 250, ridge: fl
     """
     signals = with_signals(curated).where(
         F.col("close").isNotNull() & F.col("next_close").isNotNull() & F.col("target").isNotNull()
-    ).cache()
+    )
+    fitted = signals.cache()
+    try:
+        shrink, coefficients = _choose_model(fitted, curated, test_dates, ridge)
+    finally:
+        fitted.unpersist()
+    test_start = _nth_last_date(curated, test_dates)
+    change = F.lit(0.0) if coefficients is None else coefficients.predict(SIGNAL_COLUMNS) * F.lit(shrink)
+    test = signals.where(F.col("next_date") >= test_start)
+    predictions = test.select(
+        "ticker", "date", "next_date", "next_close", (F.col("close") * (1 + change)).alias("prediction")
+    )
+    report = test.select(
+        F.col("next_close"), F.col("close"), (F.col("close") * (1 + change)).alias("prediction")
+    ).agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.sqrt(F.avg(F.pow(F.col("next_close") - F.col("prediction"), 2))).alias("model_rmse"),
+        F.sqrt(F.avg(F.pow(F.col("next_close") - F.col("close"), 2))).alias("naive_rmse"),
+    )
+    return Forecast(predictions, report, shrink)
+
+
+def _choose_model(signals: DataFrame, curated: DataFrame, test_dates: int, ridge: float):
+    """The shrink factor chosen on the validation period and the ridge fit on
+    every bar labelled before the test period (None when there is no model)."""
     test_start = _nth_last_date(curated, test_dates)
     valid_start = _nth_last_date(curated, 2 * test_dates)
     early = signals.where(F.col("next_date") < valid_start)
@@ -95,8 +119,7 @@ def next_day_close_forecast(curated: DataFrame, test_dates: int = 250, ridge: fl
     shrink = 0.0
     early_moments = elastic_net.collect_moments(early, SIGNAL_COLUMNS, "target")
     if early_moments.n > len(SIGNAL_COLUMNS) + 1:
-        fit = elastic_net.solve(early_moments, ridge, 0.0)
-        change = fit.predict(SIGNAL_COLUMNS)
+        change = elastic_net.solve(early_moments, ridge, 0.0).predict(SIGNAL_COLUMNS)
         errs = valid.agg(
             *[
                 F.avg(F.pow(F.col("next_close") - F.col("close") * (1 + change * s), 2)).alias(f"s{i}")
@@ -106,21 +129,12 @@ def next_day_close_forecast(curated: DataFrame, test_dates: int = 250, ridge: fl
         scored = [(errs[f"s{i}"], s) for i, s in enumerate(SHRINK_FACTORS) if errs[f"s{i}"] is not None]
         if scored:
             shrink = min(scored)[1]
-    train = signals.where(F.col("next_date") < test_start)
-    change = F.lit(0.0)
-    train_moments = elastic_net.collect_moments(train, SIGNAL_COLUMNS, "target")
-    if shrink > 0 and train_moments.n > len(SIGNAL_COLUMNS) + 1:
-        change = elastic_net.solve(train_moments, ridge, 0.0).predict(SIGNAL_COLUMNS) * F.lit(shrink)
-    test = signals.where(F.col("next_date") >= test_start)
-    predictions = test.select(
-        "ticker", "date", "next_date", "next_close", (F.col("close") * (1 + change)).alias("prediction")
-    )
-    report = predictions.join(test.select("ticker", "date", "close"), ["ticker", "date"]).agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.sqrt(F.avg(F.pow(F.col("next_close") - F.col("prediction"), 2))).alias("model_rmse"),
-        F.sqrt(F.avg(F.pow(F.col("next_close") - F.col("close"), 2))).alias("naive_rmse"),
-    )
-    return Forecast(predictions, report, shrink)
+    if shrink == 0:
+        return 0.0, None
+    train_moments = elastic_net.collect_moments(signals.where(F.col("next_date") < test_start), SIGNAL_COLUMNS, "target")
+    if train_moments.n <= len(SIGNAL_COLUMNS) + 1:
+        return 0.0, None
+    return shrink, elastic_net.solve(train_moments, ridge, 0.0)
 
 
 # Reference SQL (DuckDB dialect) for the baseline's errors over curated bars.

@@ -248,6 +248,28 @@ def approx_return_quantiles(curated: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
+def percent_return_volatility(curated: DataFrame, trading_days: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """Per ticker: daily returns as a fraction of the open, (close - open) /
+    open, with their count, mean, sample deviation and annualised volatility.
+
+    Unlike price-unit returns these compare across price levels, so an
+    expensive ticker does not dominate. Bars with a missing or zero open have
+    no return.
+    """
+    pct = F.try_divide(F.col("close") - F.col("open"), F.when(F.col("open") != 0, F.col("open")))
+    sd = F.stddev_samp("return_pct")
+    return (
+        curated.select("ticker", pct.alias("return_pct"))
+        .groupBy("ticker")
+        .agg(
+            F.count("return_pct").alias("return_count"),
+            F.avg("return_pct").alias("avg_return_pct"),
+            sd.alias("return_pct_stddev"),
+            _annualise(sd, trading_days).alias("annualized_volatility_pct"),
+        )
+    )
+
+
 FEATURE_COLUMNS = ["open", "high", "low", "close", "volume", "daily_return"]
 
 
@@ -432,3 +454,11 @@ WITH f AS (
         for a, b in _CORR_PAIRS
     )
 )
+
+PERCENT_RETURN_VOLATILITY_SQL = f"""
+WITH {CURATED_BARS_CTE},
+p AS (SELECT ticker, CASE WHEN open <> 0 THEN (close - open) / open END AS r FROM curated)
+SELECT ticker, count(r)::BIGINT AS return_count, avg(r) AS avg_return_pct, stddev_samp(r) AS return_pct_stddev,
+       stddev_samp(r) * sqrt(250.0) AS annualized_volatility_pct
+FROM p GROUP BY ticker
+"""

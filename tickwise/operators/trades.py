@@ -208,6 +208,17 @@ def bar_trade_reconciliation(curated: DataFrame, trade_bars: DataFrame) -> DataF
     )
 
 
+def bar_trade_vwap_gap(curated: DataFrame, vwaps: DataFrame) -> DataFrame:
+    """Vendor closing price against the trade-built VWAP of the same ticker and
+    date, where both exist: the gap in price units and as a fraction of the
+    VWAP. Large gaps point at stale or misdated vendor bars."""
+    both = curated.select("date", "ticker", "close").join(
+        vwaps.select("date", "ticker", "vwap"), ["date", "ticker"], "inner"
+    )
+    gap = F.col("close") - F.col("vwap")
+    return both.select("date", "ticker", "close", "vwap", gap.alias("gap"), (gap / F.col("vwap")).alias("gap_pct"))
+
+
 # Reference SQL (DuckDB dialect) over the view trade_prints (and daily_bars for
 # the reconciliation).
 _DISTINCT_PRICED_SQL = """
@@ -284,3 +295,11 @@ SELECT coalesce(vb.date, tb.date) AS date, coalesce(vb.ticker, tb.ticker) AS tic
        vb.volume AS bar_volume, tb.volume AS trade_volume
 FROM vb FULL OUTER JOIN tb ON vb.date = tb.date AND vb.ticker = tb.ticker
 """
+
+BAR_TRADE_VWAP_GAP_SQL = f"""
+WITH {_DISTINCT_PRICED_SQL},
+v AS (SELECT CAST(trade_ts AS DATE) AS date, ticker, sum(price * size) / sum(size) AS vwap FROM priced GROUP BY 1, 2),
+{CURATED_BARS_CTE.strip()}
+SELECT c.date, c.ticker, c.close, v.vwap, c.close - v.vwap AS gap, (c.close - v.vwap) / v.vwap AS gap_pct
+FROM curated c JOIN v ON v.date = c.date AND v.ticker = c.ticker
+"""

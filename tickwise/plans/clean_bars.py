@@ -153,3 +153,8 @@ def naive_forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def next_day_close_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-close forecasts for the last 250 dates, trained on earlier dates."""
     return forecast.next_day_close_forecast(_curated(spark, base_dir)).predictions
+
+
+def percent_return_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volatility of percentage daily returns per ticker."""
+    return summaries.percent_return_volatility(_curated(spark, base_dir))

@@ -64,3 +64,10 @@ def bar_trade_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
         curated_bars(read_table(spark, base_dir, "daily_bars")),
         trades.bars_from_trades(_prints(spark, base_dir)),
     )
+
+
+def bar_trade_vwap_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vendor close against the trade-built VWAP per ticker and date."""
+    return trades.bar_trade_vwap_gap(
+        curated_bars(read_table(spark, base_dir, "daily_bars")), trades.daily_vwap(_prints(spark, base_dir))
+    )
