@@ -35,6 +35,7 @@ CASES = [
     (jobs.feature_correlation, summaries.FEATURE_CORRELATION_SQL),
     (jobs.regression_metrics, metrics.REGRESSION_METRICS_SQL),
     (jobs.percent_return_volatility, summaries.PERCENT_RETURN_VOLATILITY_SQL),
+    (jobs.listing_coverage, bar_ops.LISTING_COVERAGE_SQL),
 ]
 
 

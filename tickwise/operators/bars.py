@@ -120,18 +120,23 @@ def duplicate_bar_keys(bars: DataFrame) -> DataFrame:
     return per_key.where(F.col("row_count") > 1)
 
 
-def missing_bars(bars: DataFrame, listings: DataFrame, trading_days: DataFrame) -> DataFrame:
-    """Listed tickers without a bar on an open day of their exchange, within
-    their listing period and the overall bar span.
+def present_bar_keys(bars: DataFrame) -> DataFrame:
+    """Distinct (ticker, date) keys of bars with a parseable date, tickers cleaned."""
+    return (
+        bars.select(clean_ticker("ticker").alias("ticker"), strict_date("date").alias("date"))
+        .where(F.col("date").isNotNull())
+        .distinct()
+    )
+
+
+def expected_listing_days(present: DataFrame, listings: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """Per listing, every open day of its exchange within its listing period
+    and within the first and last date of ``present``: (ticker, date, exchange).
 
     The calendar is a fixed-size table (exchanges x calendar days), so it is
     broadcast: each listings partition builds its expected ticker-days locally,
-    and the low-cardinality exchange key never becomes a shuffle key. The
-    expected grid is then anti-joined with the bars present on (ticker, date).
+    and the low-cardinality exchange key never becomes a shuffle key.
     """
-    present = bars.select(
-        clean_ticker("ticker").alias("ticker"), strict_date("date").alias("date")
-    ).where(F.col("date").isNotNull())
     first_day = present.select(F.min("date")).scalar()
     last_day = present.select(F.max("date")).scalar()
     open_days = (
@@ -140,14 +145,33 @@ def missing_bars(bars: DataFrame, listings: DataFrame, trading_days: DataFrame)
         .select(F.col("exchange").alias("cal_exchange"), F.col("trade_date"))
         .distinct()
     )
-    expected = listings.select("ticker", "exchange", "listed_on", "delisted_on").join(
+    return listings.select("ticker", "exchange", "listed_on", "delisted_on").join(
         F.broadcast(open_days),
         (F.col("exchange") == F.col("cal_exchange"))
         & (F.col("trade_date") >= F.col("listed_on"))
         & (F.col("delisted_on").isNull() | (F.col("trade_date") <= F.col("delisted_on"))),
         "inner",
     ).select("ticker", F.col("trade_date").alias("date"), "exchange")
-    return expected.join(present.distinct(), ["ticker", "date"], "left_anti")
+
+
+def missing_bars(bars: DataFrame, listings: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """Listed tickers without a bar on an open day of their exchange, within
+    their listing period and the overall bar span: the expected grid
+    anti-joined with the bars present on (ticker, date)."""
+    present = present_bar_keys(bars)
+    expected = expected_listing_days(present, listings, trading_days)
+    return expected.join(present, ["ticker", "date"], "left_anti")
+
+
+def listing_coverage(bars: DataFrame, listings: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """Per listing with expected days: open days of its exchange within its
+    listing period and the bar span, how many carry a bar, and the share."""
+    present = present_bar_keys(bars).withColumn("has_bar", F.lit(1))
+    expected = expected_listing_days(present, listings, trading_days)
+    counted = expected.join(present, ["ticker", "date"], "left").groupBy("ticker", "exchange").agg(
+        F.count(F.lit(1)).alias("expected_days"), F.count("has_bar").alias("bar_days")
+    )
+    return counted.withColumn("coverage", F.col("bar_days") / F.col("expected_days"))
 
 
 def late_bars(bars: DataFrame) -> DataFrame:
@@ -305,3 +329,21 @@ flagged AS (
 )
 SELECT * FROM flagged WHERE reason IS NOT NULL
 """
+
+LISTING_COVERAGE_SQL = f"""
+WITH present AS (
+  SELECT DISTINCT {CLEAN_TICKER_SQL} AS ticker, {STRICT_DATE_SQL} AS date FROM daily_bars
+),
+span AS (SELECT min(date) AS lo, max(date) AS hi FROM present WHERE date IS NOT NULL),
+expected AS (
+  SELECT DISTINCT l.ticker, t.trade_date AS date, l.exchange
+  FROM listings l JOIN trading_days t ON t.exchange = l.exchange AND t.is_open
+  CROSS JOIN span
+  WHERE t.trade_date >= l.listed_on AND (l.delisted_on IS NULL OR t.trade_date <= l.delisted_on)
+    AND t.trade_date BETWEEN span.lo AND span.hi
+)
+SELECT e.ticker, e.exchange, count(*)::BIGINT AS expected_days, count(p.ticker)::BIGINT AS bar_days,
+       count(p.ticker) / count(*) AS coverage
+FROM expected e LEFT JOIN present p ON p.ticker = e.ticker AND p.date = e.date
+GROUP BY e.ticker, e.exchange
+"""

@@ -158,3 +158,12 @@ def next_day_close_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def percent_return_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volatility of percentage daily returns per ticker."""
     return summaries.percent_return_volatility(_curated(spark, base_dir))
+
+
+def listing_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each listing's expected open days that carry a bar."""
+    return bar_ops.listing_coverage(
+        _raw(spark, base_dir),
+        read_table(spark, base_dir, "listings"),
+        read_table(spark, base_dir, "trading_days"),
+    )
