@@ -11,6 +11,8 @@ the result; progress markers let a run resume after the last applied batch.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,12 @@ MONTH = "month"
 _MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+def _day_start(day, offset_days: int):
+    """Midnight starting ``day`` plus ``offset_days``, as a zone-less timestamp literal."""
+    start = day + datetime.timedelta(days=offset_days)
+    return F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def _is_missing(exc: AnalysisException) -> bool:
     return (exc.getCondition() or "").split(".")[0] in _MISSING
 
@@ -50,8 +58,8 @@ class BarStore:
 
     def curated(self, dates: DataFrame | None = None) -> DataFrame:
         """The curated bars, optionally only those dated in ``dates`` (one
-        ``date`` column; the semi join on month lets dynamic partition pruning
-        skip the other months' files)."""
+        ``date`` column). The months those dates fall in (a calendar-bounded
+        list) become a partition filter, so only their files are read."""
         log = self._log()
         if log is None:
             return self.spark.createDataFrame(
@@ -60,8 +68,8 @@ class BarStore:
             )
         if dates is not None:
             wanted = dates.select("date").distinct()
-            months = wanted.select(F.trunc("date", "month").alias(MONTH)).distinct()
-            log = log.join(months, MONTH, "left_semi").join(wanted, "date", "left_semi")
+            months = [r[MONTH] for r in wanted.select(F.trunc("date", "month").alias(MONTH)).distinct().collect()]
+            log = log.where(F.col(MONTH).isin(months)).join(wanted, "date", "left_semi")
         return latest_version(log.select(*CURATED_COLUMNS)).select(*CURATED_COLUMNS)
 
     def last_applied_batch(self):
@@ -88,18 +96,23 @@ class BarStore:
         each commit. ``max_commits`` stops early, as a run would be stopped.
         Returns the number of commits made.
         """
-        dated = bars.withColumn(BATCH_DAY, F.to_date("received_at"))
         done = self.last_applied_batch()
-        if done is not None:
-            dated = dated.where(F.col(BATCH_DAY) > F.lit(done))
-        days = [r[BATCH_DAY] for r in dated.select(BATCH_DAY).distinct().orderBy(BATCH_DAY).collect()]
+        pending = bars if done is None else bars.where(F.col("received_at") >= _day_start(done, 1))
+        days = [
+            r[BATCH_DAY]
+            for r in pending.select(F.to_date("received_at").alias(BATCH_DAY)).distinct().orderBy(BATCH_DAY).collect()
+        ]
         commits = 0
         for start in range(0, len(days), days_per_commit):
             if max_commits is not None and commits >= max_commits:
                 break
             group = days[start : start + days_per_commit]
-            batch = dated.where((F.col(BATCH_DAY) >= F.lit(group[0])) & (F.col(BATCH_DAY) <= F.lit(group[-1])))
-            self.upsert(batch.drop(BATCH_DAY))
+            # Bounds on the raw arrival time reach the Parquet scan as pushed
+            # filters, so a commit reads only the row groups of its days.
+            batch = bars.where(
+                (F.col("received_at") >= _day_start(group[0], 0)) & (F.col("received_at") < _day_start(group[-1], 1))
+            )
+            self.upsert(batch)
             self.record_progress(group[-1])
             commits += 1
         return commits

@@ -83,15 +83,19 @@ def start_average_returns(
     store = BarStore(bars.sparkSession, store_path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch)
-        dates = batch.select(strict_date("date").alias("date")).where(F.col("date").isNotNull()).distinct()
-        curated = store.curated(dates)
-        averages = (
-            curated.select("date", return_cents().alias("cents"))
-            .groupBy("date")
-            .agg(mean_cents_rounded(F.sum("cents"), F.count("cents")).alias("avg_daily_return"))
-        )
-        append_batch(averages, output, batch_id)
+        batch = batch.persist()
+        try:
+            store.upsert(batch)
+            dates = batch.select(strict_date("date").alias("date")).where(F.col("date").isNotNull()).distinct()
+            curated = store.curated(dates)
+            averages = (
+                curated.select("date", return_cents().alias("cents"))
+                .groupBy("date")
+                .agg(mean_cents_rounded(F.sum("cents"), F.count("cents")).alias("avg_daily_return"))
+            )
+            append_batch(averages, output, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(bars, "append", sink, checkpoint, available_now, "average_returns")
 
