@@ -36,6 +36,7 @@ CASES = [
     (jobs.regression_metrics, metrics.REGRESSION_METRICS_SQL),
     (jobs.percent_return_volatility, summaries.PERCENT_RETURN_VOLATILITY_SQL),
     (jobs.listing_coverage, bar_ops.LISTING_COVERAGE_SQL),
+    (jobs.sector_volatility_ranking, summaries.SECTOR_VOLATILITY_RANKING_SQL),
 ]
 
 

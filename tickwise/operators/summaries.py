@@ -270,6 +270,34 @@ def percent_return_volatility(curated: DataFrame, trading_days: int = TRADING_DA
     )
 
 
+def sector_volatility_ranking(
+    curated: DataFrame, listings: DataFrame, trading_days: int = TRADING_DAYS_PER_YEAR
+) -> DataFrame:
+    """Per calendar year and listed sector (null sector its own group): tickers,
+    percentage returns (close - open) / open pooled over the sector's bars,
+    their sample deviation and annualised volatility, and the sector's rank
+    within the year (1 = most volatile; equal values share a rank).
+
+    Sums combine map-side per (year, sector); the ranking window holds one row
+    per sector of a year.
+    """
+    pct = F.try_divide(F.col("close") - F.col("open"), F.when(F.col("open") != 0, F.col("open")))
+    sd = F.stddev_samp("return_pct")
+    per_sector = (
+        _listed(curated, listings, ["sector"])
+        .select(F.year("date").alias("year"), "sector", "ticker", pct.alias("return_pct"))
+        .groupBy("year", "sector")
+        .agg(
+            F.count_distinct("ticker").alias("ticker_count"),
+            F.count("return_pct").alias("return_count"),
+            sd.alias("return_pct_stddev"),
+            _annualise(sd, trading_days).alias("annualized_volatility_pct"),
+        )
+    )
+    rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("annualized_volatility_pct").desc_nulls_last()))
+    return per_sector.withColumn("rank", rank)
+
+
 FEATURE_COLUMNS = ["open", "high", "low", "close", "volume", "daily_return"]
 
 
@@ -462,3 +490,15 @@ SELECT ticker, count(r)::BIGINT AS return_count, avg(r) AS avg_return_pct, stdde
        stddev_samp(r) * sqrt(250.0) AS annualized_volatility_pct
 FROM p GROUP BY ticker
 """
+
+SECTOR_VOLATILITY_RANKING_SQL = f"""
+WITH {CURATED_BARS_CTE},
+p AS (SELECT CAST(year(c.date) AS INTEGER) AS year, l.sector, c.ticker,
+             CASE WHEN c.open <> 0 THEN (c.close - c.open) / c.open END AS r
+      FROM curated c JOIN listings l ON l.ticker = c.ticker),
+s AS (SELECT year, sector, count(DISTINCT ticker)::BIGINT AS ticker_count, count(r)::BIGINT AS return_count,
+             stddev_samp(r) AS return_pct_stddev, stddev_samp(r) * sqrt(250.0) AS annualized_volatility_pct
+      FROM p GROUP BY year, sector)
+SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY annualized_volatility_pct DESC NULLS LAST) AS INTEGER) AS rank
+FROM s
+"""

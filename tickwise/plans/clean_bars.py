@@ -167,3 +167,8 @@ def listing_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "listings"),
         read_table(spark, base_dir, "trading_days"),
     )
+
+
+def sector_volatility_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sectors ranked by volatility of percentage returns within each year."""
+    return summaries.sector_volatility_ranking(_curated(spark, base_dir), read_table(spark, base_dir, "listings"))
