@@ -37,6 +37,7 @@ CASES = [
     (jobs.percent_return_volatility, summaries.PERCENT_RETURN_VOLATILITY_SQL),
     (jobs.listing_coverage, bar_ops.LISTING_COVERAGE_SQL),
     (jobs.sector_volatility_ranking, summaries.SECTOR_VOLATILITY_RANKING_SQL),
+    (jobs.drawdown_by_ticker, summaries.DRAWDOWN_BY_TICKER_SQL),
 ]
 
 
@@ -120,3 +121,13 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
             target = q * n
             ranks = [i + 1 for i, v in enumerate(values) if v == row[name]]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_drawdown_peak_is_first_date_of_running_high(spark):
+    t = datetime.datetime(2024, 2, 1)
+    closes = [10.0, 12.0, 9.0, 12.0, 6.0, 13.0, None]
+    rows = [(f"2024-01-0{i + 1}", 1.0, 20.0, 0.5, c, 1, "AAA", t) for i, c in enumerate(closes)]
+    out = summaries.drawdown_by_ticker(bar_ops.curated_bars(_bars(spark, rows))).first()
+    assert out["peak_date"] == datetime.date(2024, 1, 2) and out["peak_close"] == 12.0
+    assert out["trough_date"] == datetime.date(2024, 1, 5) and out["trough_close"] == 6.0
+    assert out["max_drawdown"] == pytest.approx(-0.5)

@@ -298,6 +298,38 @@ def sector_volatility_ranking(
     return per_sector.withColumn("rank", rank)
 
 
+def drawdown_by_ticker(curated: DataFrame) -> DataFrame:
+    """Per ticker: the largest fall of the close from a running peak, as a
+    fraction (close / peak - 1, at most 0), with the peak's and the trough's
+    dates and closes. The peak is the first date the running high close was
+    reached; among equal falls the earliest trough wins.
+
+    Running peaks come from a window per ticker over curated bars (one row per
+    ticker and day); the worst fall is then a mergeable ``min`` over structs.
+    """
+    closes = curated.select("ticker", "date", "close").where(F.col("close").isNotNull())
+    running = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max(F.struct(F.col("close"), (-F.unix_date("date")).alias("neg_day"), F.col("date"))).over(running)
+    with_peak = closes.withColumn("peak", peak).withColumn(
+        "drawdown", F.col("close") / F.col("peak.close") - F.lit(1.0)
+    )
+    worst = with_peak.groupBy("ticker").agg(
+        F.min(
+            F.struct(
+                F.col("drawdown"),
+                F.col("date").alias("trough_date"),
+                F.col("close").alias("trough_close"),
+                F.col("peak.date").alias("peak_date"),
+                F.col("peak.close").alias("peak_close"),
+            )
+        ).alias("w")
+    )
+    return worst.select(
+        "ticker", "w.peak_date", "w.peak_close", "w.trough_date", "w.trough_close",
+        F.col("w.drawdown").alias("max_drawdown"),
+    )
+
+
 FEATURE_COLUMNS = ["open", "high", "low", "close", "volume", "daily_return"]
 
 
@@ -502,3 +534,16 @@ s AS (SELECT year, sector, count(DISTINCT ticker)::BIGINT AS ticker_count, count
 SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY annualized_volatility_pct DESC NULLS LAST) AS INTEGER) AS rank
 FROM s
 """
+
+DRAWDOWN_BY_TICKER_SQL = f"""
+WITH {CURATED_BARS_CTE},
+c AS (SELECT ticker, date, close FROM curated WHERE close IS NOT NULL),
+r AS (SELECT ticker, date, close,
+             max(close) OVER w AS peak_close,
+             arg_max(date, struct_pack(c := close, d := -epoch(date))) OVER w AS peak_date
+      FROM c WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+d AS (SELECT *, close / peak_close - 1.0 AS drawdown,
+             row_number() OVER (PARTITION BY ticker ORDER BY close / peak_close - 1.0, date) AS rn FROM r)
+SELECT ticker, peak_date, peak_close, date AS trough_date, close AS trough_close, drawdown AS max_drawdown
+FROM d WHERE rn = 1
+"""

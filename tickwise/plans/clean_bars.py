@@ -172,3 +172,8 @@ def listing_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def sector_volatility_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sectors ranked by volatility of percentage returns within each year."""
     return summaries.sector_volatility_ranking(_curated(spark, base_dir), read_table(spark, base_dir, "listings"))
+
+
+def drawdown_by_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Largest peak-to-trough fall of each ticker's close."""
+    return summaries.drawdown_by_ticker(_curated(spark, base_dir))
