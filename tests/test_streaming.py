@@ -128,3 +128,19 @@ def test_volume_windows_emit_final_windows(spark, small):
            for r in jobs.read_volume_windows(spark, f"{root}/out").collect()}
     want = {(r["ticker"], r["ws"]): (r["n"], r["v"]) for r in brute.collect()}
     assert got == want
+
+
+def test_compaction_keeps_the_current_table(spark, small):
+    from tickwise.streaming.changelog import append_batch, compact
+
+    root = tempfile.mkdtemp(prefix="compact-") + "/out"
+    bars = trades.bars_from_trades(read_table(spark, small, "trade_prints"))
+    older = bars.withColumn("close", F.col("close") + 1)
+    append_batch(older, root, 0)
+    assert compact(spark, root, ["date", "ticker"]) == 0
+    append_batch(bars.where("ticker < 'M'"), root, 1)
+    expected = _sorted(older.where("ticker >= 'M'").unionByName(bars.where("ticker < 'M'")))
+    assert _sorted(jobs.read_trade_bars(spark, root)) == expected
+    assert compact(spark, root, ["date", "ticker"]) == 1
+    append_batch(bars.where("ticker < 'M'"), root, 1)
+    assert _sorted(jobs.read_trade_bars(spark, root)) == expected
