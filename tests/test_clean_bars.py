@@ -131,3 +131,12 @@ def test_drawdown_peak_is_first_date_of_running_high(spark):
     assert out["peak_date"] == datetime.date(2024, 1, 2) and out["peak_close"] == 12.0
     assert out["trough_date"] == datetime.date(2024, 1, 5) and out["trough_close"] == 6.0
     assert out["max_drawdown"] == pytest.approx(-0.5)
+
+
+def test_period_summary_keeps_missing_first_open(spark):
+    t = datetime.datetime(2024, 2, 1)
+    rows = [("2024-01-02", None, 2.0, 1.0, 1.5, 1, "AAA", t), ("2024-01-03", 1.2, 2.5, 1.0, None, 1, "AAA", t),
+            ("2024-01-04", 1.3, float("nan"), 0.9, 1.6, 1, "AAA", t)]
+    out = summaries.ticker_period_summary(bar_ops.curated_bars(_bars(spark, rows))).first()
+    assert out["first_open"] is None and out["last_close"] == 1.6
+    assert out["max_high"] == 2.5 and out["min_low"] == 0.9

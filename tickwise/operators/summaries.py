@@ -459,7 +459,7 @@ FROM r GROUP BY 1
 TICKER_PERIOD_SUMMARY_SQL = f"""
 WITH {CURATED_BARS_CTE}
 SELECT ticker, min(date) AS first_date, max(date) AS last_date,
-       arg_min(open, date) AS first_open, arg_max(close, date) AS last_close,
+       arg_min_null(open, date) AS first_open, arg_max_null(close, date) AS last_close,
        max(high) AS max_high, min(low) AS min_low
 FROM curated GROUP BY ticker
 """
