@@ -93,3 +93,17 @@ def test_naive_metrics_by_hand(spark):
     cur = curated_bars(spark.createDataFrame(rows, BAR_SCHEMA))
     r = forecast.naive_forecast_metrics(cur).first()
     assert r["pair_count"] == 2 and r["mse"] == pytest.approx(2.5) and r["mae"] == pytest.approx(1.5)
+
+
+def test_inferred_and_cached_loads(spark, sf001):
+    from tickwise.sources import load_bars
+
+    path = tempfile.mkdtemp(prefix="bars-infer-") + "/bars"
+    write_csv(read_table(spark, sf001, "daily_bars").where("date = '2020-01-02'"), path, header=True)
+    inferred = load_bars(spark, path, schema=None, view_name=" ", cache=True)
+    types = dict(inferred.dtypes)
+    assert types["open"] == "double" and types["volume"] in ("int", "bigint") and types["ticker"] == "string"
+    assert inferred.is_cached
+    parquet = load_bars(spark, f"{sf001}/daily_bars.parquet", fmt="parquet", schema=None, view_name="raw_bars_view")
+    assert parquet.count() == spark.sql("SELECT count(*) AS n FROM raw_bars_view").first()["n"]
+    inferred.unpersist()
