@@ -144,3 +144,18 @@ def test_compaction_keeps_the_current_table(spark, small):
     assert compact(spark, root, ["date", "ticker"]) == 1
     append_batch(bars.where("ticker < 'M'"), root, 1)
     assert _sorted(jobs.read_trade_bars(spark, root)) == expected
+
+
+def test_bar_store_compaction_keeps_curated_table(spark, small):
+    bars = read_table(spark, small, "daily_bars")
+    store = BarStore(spark, tempfile.mkdtemp(prefix="store-compact-"))
+    store.upsert(bars.where(F.year("received_at") < 2020))
+    assert store.compact() is not None
+    store.upsert(bars.where(F.year("received_at") >= 2020))
+    expected = _sorted(curated_bars(bars))
+    assert _sorted(store.curated()) == expected
+    store.compact()
+    store.upsert(bars.where(F.year("received_at") == 2019))
+    assert _sorted(store.curated()) == expected
+    some = curated_bars(bars).select("date").distinct().limit(30)
+    assert _sorted(store.curated(some)) == _sorted(curated_bars(bars).join(some, "date", "left_semi"))

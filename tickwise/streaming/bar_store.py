@@ -7,11 +7,18 @@ month. The curated table is the latest delivery per key over the log. Because
 "latest ``received_at`` wins" is order-independent and idempotent, batches can
 be re-applied, split differently or applied after a restart without changing
 the result; progress markers let a run resume after the last applied batch.
+
+Every upsert tags its log rows with a generation (its start time in
+microseconds). ``compact`` writes the curated table as a snapshot, also
+partitioned by month; readers combine the newest snapshot with the log rows of
+later generations, which Parquet statistics let them find without reading the
+older log files. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import datetime
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +28,8 @@ from tickwise.operators.bars import CURATED_COLUMNS, clean_bars, latest_version
 
 BATCH_DAY = "batch_day"
 MONTH = "month"
+GENERATION = "generation"
+UPTO = "upto"
 _MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -41,21 +50,53 @@ class BarStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/log"
+        self.snapshot_path = f"{self.path}/snapshots"
         self.progress_path = f"{self.path}/_progress"
 
     def upsert(self, bars: DataFrame) -> None:
         """Merge raw bars into the store: newer deliveries replace older ones."""
-        latest = latest_version(clean_bars(bars)).withColumn(MONTH, F.trunc("date", "month"))
+        generation = time.time_ns() // 1000
+        latest = (
+            latest_version(clean_bars(bars))
+            .withColumn(MONTH, F.trunc("date", "month"))
+            .withColumn(GENERATION, F.lit(generation).cast("bigint"))
+        )
         latest.repartition(MONTH).write.mode("append").partitionBy(MONTH).parquet(self.log_path)
 
-    def _log(self) -> DataFrame | None:
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.log_path)
+            return self.spark.read.parquet(path)
         except AnalysisException as exc:
             if _is_missing(exc):
                 return None
             raise
 
+    def _log(self) -> DataFrame | None:
+        """Rows of the newest snapshot and of the log generations after it."""
+        log = self._read(self.log_path)
+        snapshots = self._read(self.snapshot_path)
+        if snapshots is None:
+            return log
+        upto = snapshots.agg(F.max(UPTO).alias("u")).first()["u"]
+        newest = snapshots.where(F.col(UPTO) == F.lit(upto)).drop(UPTO)
+        later = log.where(F.col(GENERATION) > F.lit(upto))
+        return newest.unionByName(later)
+
+    def compact(self) -> int | None:
+        """Snapshot the curated table (partitioned by month) covering every log
+        generation written so far; returns that generation, or None when the
+        store is empty. Run it between upserts."""
+        log = self._log()
+        if log is None:
+            return None
+        upto = log.agg(F.max(GENERATION).alias("g")).first()["g"]
+        current = latest_version(log.where(F.col(GENERATION) <= F.lit(upto)).select(*CURATED_COLUMNS))
+        snapshot = current.withColumn(MONTH, F.trunc("date", "month")).withColumn(
+            GENERATION, F.lit(upto).cast("bigint")
+        ).withColumn(UPTO, F.lit(upto).cast("bigint"))
+        snapshot.repartition(MONTH).write.mode("append").partitionBy(UPTO, MONTH).parquet(self.snapshot_path)
+        return int(upto)
+
     def curated(self, dates: DataFrame | None = None) -> DataFrame:
         """The curated bars, optionally only those dated in ``dates`` (one
         ``date`` column). The months those dates fall in (a calendar-bounded
