@@ -174,14 +174,29 @@ def approx_distinct_tickers_per_day(prints: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
-def bar_trade_reconciliation(curated: DataFrame, trade_bars: DataFrame) -> DataFrame:
+def traded_dates(prints: DataFrame) -> DataFrame:
+    """Dates with at least one print that can make a bar (a price and a
+    positive size). Repeated deliveries do not change the set, so no
+    deduplication shuffle is needed: a map-side combined distinct suffices."""
+    return (
+        prints.where(F.col("price").isNotNull() & (F.col("size") > 0))
+        .select(F.to_date("trade_ts").alias("date"))
+        .distinct()
+    )
+
+
+def bar_trade_reconciliation(
+    curated: DataFrame, trade_bars: DataFrame, covered: DataFrame | None = None
+) -> DataFrame:
     """Vendor bars against trade-built bars on the dates prints cover: which
     side is missing and the close and volume gaps.
 
     Both sides hold one row per (date, ticker); the vendor side is first cut
-    to the covered dates with a semi join on the small set of trade dates.
+    to the covered dates (``traded_dates`` of the prints, or the trade bars'
+    dates) with a semi join on that small set.
     """
-    covered = trade_bars.select("date").distinct()
+    if covered is None:
+        covered = trade_bars.select("date").distinct()
     vendor = curated.join(covered, "date", "left_semi").select(
         "date", "ticker", F.col("close").alias("bar_close"), F.col("volume").alias("bar_volume"),
         F.lit(True).alias("has_bar"),

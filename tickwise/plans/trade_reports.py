@@ -60,9 +60,11 @@ def approx_distinct_tickers_per_day(spark: SparkSession, base_dir: str) -> DataF
 
 def bar_trade_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vendor bars against trade-built bars over the dates prints cover."""
+    prints = _prints(spark, base_dir)
     return trades.bar_trade_reconciliation(
         curated_bars(read_table(spark, base_dir, "daily_bars")),
-        trades.bars_from_trades(_prints(spark, base_dir)),
+        trades.bars_from_trades(prints),
+        trades.traded_dates(prints),
     )
 
 
