@@ -47,6 +47,8 @@ def _bars(spark, rows):
     )
 
 
+# Made-up bars for the test: rounding ties of both signs, a null close,
+# a one-bar ticker and unequal date counts.
 HAND_BARS = [
     ("2024-01-02", 10.00, 11.50, 9.50, 11.00, 100, "AAA"),
     ("2024-01-03", 11.00, 11.25, 9.75, 10.00, 200, "AAA"),
@@ -86,6 +88,7 @@ def test_hand_checked_traded_value(spark):
 
 
 def test_rounding_edges(spark):
+    # Made-up prices whose differences sit on rounding midpoints.
     rows = [
         ("2024-01-02", 0.01, 2.0, 0.0, 1.015, 1, "X"),
         ("2024-01-02", 1.0, 2.0, 0.0, 2.005, 1, "Y"),

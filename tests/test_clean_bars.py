@@ -67,6 +67,7 @@ def test_curation_is_idempotent_and_ignores_older_versions(spark, odd):
 
 
 def test_latest_delivery_wins(spark):
+    # Made-up deliveries of one bar: a repeat, a restatement and a misdated row.
     t0 = datetime.datetime(2024, 1, 2, 18)
     rows = [
         ("2024-01-02", 1.0, 2.0, 0.5, 1.5, 10, "abc ", t0),
@@ -81,6 +82,7 @@ def test_latest_delivery_wins(spark):
 
 
 def test_invalid_reasons_in_order(spark):
+    # Made-up bars, each failing a known set of checks.
     listings = spark.createDataFrame([("ABC",)], "ticker string")
     t0 = datetime.datetime(2024, 1, 2, 18)
     rows = [
@@ -124,6 +126,7 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
 
 
 def test_drawdown_peak_is_first_date_of_running_high(spark):
+    # Made-up closes with a repeated high and a missing close.
     t = datetime.datetime(2024, 2, 1)
     closes = [10.0, 12.0, 9.0, 12.0, 6.0, 13.0, None]
     rows = [(f"2024-01-0{i + 1}", 1.0, 20.0, 0.5, c, 1, "AAA", t) for i, c in enumerate(closes)]
@@ -134,6 +137,7 @@ def test_drawdown_peak_is_first_date_of_running_high(spark):
 
 
 def test_period_summary_keeps_missing_first_open(spark):
+    # Made-up bars with a missing first open, a missing close and a NaN high.
     t = datetime.datetime(2024, 2, 1)
     rows = [("2024-01-02", None, 2.0, 1.0, 1.5, 1, "AAA", t), ("2024-01-03", 1.2, 2.5, 1.0, None, 1, "AAA", t),
             ("2024-01-04", 1.3, float("nan"), 0.9, 1.6, 1, "AAA", t)]

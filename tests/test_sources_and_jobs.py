@@ -87,6 +87,7 @@ def test_forecast_uses_only_earlier_labels_and_keeps_up_with_baseline(spark, sf0
 
 
 def test_naive_metrics_by_hand(spark):
+    # Made-up closes of two tickers with a date gap.
     t = datetime.datetime(2024, 1, 9)
     rows = [("2024-01-02", 1.0, 1.0, 1.0, 10.0, 1, "A", t), ("2024-01-03", 1.0, 1.0, 1.0, 12.0, 1, "A", t),
             ("2024-01-05", 1.0, 1.0, 1.0, 11.0, 1, "A", t), ("2024-01-02", 1.0, 1.0, 1.0, 5.0, 1, "B", t)]

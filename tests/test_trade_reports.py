@@ -43,6 +43,7 @@ def test_bars_do_not_depend_on_arrival_order(spark, odd):
 
 
 def test_open_close_tie_break_by_trade_id(spark):
+    # Made-up prints: equal timestamps, a repeated delivery, no price, zero size.
     ts = datetime.datetime(2025, 1, 2, 10)
     rows = [
         (2, "AAA", ts, 10.0, 100, "V1", [], ts),
