@@ -19,7 +19,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        value = _context_checkpoint_dir(spark)
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; configure a shared folder for job state"
@@ -27,6 +27,14 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The SparkContext's checkpoint folder, where the session exposes one."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return None
+
+
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
