@@ -123,3 +123,12 @@ def wall_clock_instant(ts_ntz: str | Column) -> Column:
 def instant_wall_clock(ts: str | Column) -> Column:
     """Inverse of ``wall_clock_instant``: the UTC wall-clock reading, zone-less."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_NTZ_EPOCH))
+
+
+def floor_wall_clock(ts_ntz: str | Column, step_micros: int) -> Column:
+    """A zone-less timestamp floored to a whole multiple of ``step_micros``
+    since midnight 1970-01-01 (for example an hour), by integer arithmetic, so
+    the result is zone-less and independent of the session time zone."""
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), _col(ts_ntz))
+    floored = micros - F.pmod(micros, F.lit(step_micros))
+    return F.timestamp_add("MICROSECOND", floored, F.expr(_NTZ_EPOCH))

@@ -13,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.columns import floor_wall_clock
 from tickwise.operators.bars import CURATED_BARS_CTE
 
+HOUR_MICROS = 3_600_000_000
+
 PRINT_COLUMNS = ["trade_id", "ticker", "trade_ts", "price", "size", "venue", "conditions", "received_at"]
 
 
@@ -91,7 +94,7 @@ def hourly_trade_volume(prints: DataFrame) -> DataFrame:
     """Per ticker and clock hour: prints, shares and volume-weighted price."""
     return (
         _priced(prints)
-        .groupBy("ticker", F.date_trunc("hour", "trade_ts").alias("hour_start"))
+        .groupBy("ticker", floor_wall_clock("trade_ts", HOUR_MICROS).alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("print_count"),
             F.sum("size").alias("volume"),
