@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test-data folder and an
-oracle runner that evaluates reference SQL with DuckDB over the same tables."""
+runner that evaluates reference SQL with DuckDB over the same tables."""
 
 from __future__ import annotations
 
