@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder and an
+"""Shared fixtures: one local Spark session, the test-data folder and a
 runner that evaluates reference SQL with DuckDB over the same tables."""
 
 from __future__ import annotations
