@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.operators import bars as bar_ops
 from tickwise.operators import forecast, metrics, summaries
@@ -19,8 +20,11 @@ def _curated(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_curated_bars(curated: DataFrame, path: str) -> None:
-    """Store curated bars clustered by date, then ticker, so date filters prune row groups."""
-    write_parquet(curated.repartitionByRange("date").sortWithinPartitions("date", "ticker"), path)
+    """Store curated bars with whole months per file, sorted by date then
+    ticker, so date filters prune files and row groups. Hash partitioning on
+    the month needs no sampling pass, unlike a range partitioning."""
+    clustered = curated.repartition(F.trunc("date", "month")).sortWithinPartitions("date", "ticker")
+    write_parquet(clustered, path)
 
 
 def curated_bars(spark: SparkSession, base_dir: str) -> DataFrame:
