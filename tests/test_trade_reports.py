@@ -23,6 +23,7 @@ CASES = [
     (jobs.late_trade_prints, trades.LATE_TRADE_PRINTS_SQL),
     (jobs.bar_trade_reconciliation, trades.BAR_TRADE_RECONCILIATION_SQL),
     (jobs.bar_trade_vwap_gap, trades.BAR_TRADE_VWAP_GAP_SQL),
+    (jobs.realised_volatility_from_trades, trades.REALISED_VOLATILITY_FROM_TRADES_SQL),
 ]
 
 

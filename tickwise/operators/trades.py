@@ -237,6 +237,35 @@ def bar_trade_vwap_gap(curated: DataFrame, vwaps: DataFrame) -> DataFrame:
     return both.select("date", "ticker", "close", "vwap", gap.alias("gap"), (gap / F.col("vwap")).alias("gap_pct"))
 
 
+def realised_volatility(prints: DataFrame, bucket_minutes: int = 5) -> DataFrame:
+    """Per ticker and trade date: realised volatility, the square root of the
+    summed squared log changes between the last prices of consecutive
+    non-empty ``bucket_minutes`` buckets of that day.
+
+    Last prices follow (trade_ts, trade_id) over distinct prints with a price
+    and a positive size. The change window runs per ticker and day over at
+    most one row per bucket (288 for five minutes), so it stays small however
+    heavily a ticker trades.
+    """
+    step = bucket_minutes * 60_000_000
+    last = (
+        _priced(prints)
+        .groupBy("ticker", F.to_date("trade_ts").alias("date"), floor_wall_clock("trade_ts", step).alias("bucket"))
+        .agg(F.max_by("price", F.struct("trade_ts", "trade_id")).alias("last_price"))
+    )
+    day = Window.partitionBy("ticker", "date").orderBy("bucket")
+    change = F.ln(F.col("last_price") / F.lag("last_price").over(day))
+    return (
+        last.withColumn("r", change)
+        .groupBy("date", "ticker")
+        .agg(
+            F.count(F.lit(1)).alias("bucket_count"),
+            F.count("r").alias("return_count"),
+            F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("realised_volatility"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) over the view trade_prints (and daily_bars for
 # the reconciliation).
 _DISTINCT_PRICED_SQL = """
@@ -321,3 +350,14 @@ v AS (SELECT CAST(trade_ts AS DATE) AS date, ticker, sum(price * size) / sum(siz
 SELECT c.date, c.ticker, c.close, v.vwap, c.close - v.vwap AS gap, (c.close - v.vwap) / v.vwap AS gap_pct
 FROM curated c JOIN v ON v.date = c.date AND v.ticker = c.ticker
 """
+
+REALISED_VOLATILITY_FROM_TRADES_SQL = f"""
+WITH {_DISTINCT_PRICED_SQL},
+b AS (SELECT ticker, CAST(trade_ts AS DATE) AS date, time_bucket(INTERVAL 5 MINUTE, trade_ts) AS bucket,
+             arg_max(price, (trade_ts, trade_id)) AS last_price
+      FROM priced GROUP BY 1, 2, 3),
+r AS (SELECT *, ln(last_price / lag(last_price) OVER (PARTITION BY ticker, date ORDER BY bucket)) AS r FROM b)
+SELECT date, ticker, count(*)::BIGINT AS bucket_count, count(r)::BIGINT AS return_count,
+       sqrt(sum(r * r)) AS realised_volatility
+FROM r GROUP BY date, ticker
+"""

@@ -73,3 +73,8 @@ def bar_trade_vwap_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return trades.bar_trade_vwap_gap(
         curated_bars(read_table(spark, base_dir, "daily_bars")), trades.daily_vwap(_prints(spark, base_dir))
     )
+
+
+def realised_volatility_from_trades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Realised volatility of five-minute last-price changes per ticker and date."""
+    return trades.realised_volatility(_prints(spark, base_dir))
