@@ -144,3 +144,13 @@ def test_period_summary_keeps_missing_first_open(spark):
     out = summaries.ticker_period_summary(bar_ops.curated_bars(_bars(spark, rows))).first()
     assert out["first_open"] is None and out["last_close"] == 1.6
     assert out["max_high"] == 2.5 and out["min_low"] == 0.9
+
+
+def test_coverage_agrees_with_missing_bars(spark, odd):
+    coverage = {r["ticker"]: r for r in jobs.listing_coverage(spark, odd).collect()}
+    missing = {r["ticker"]: r["n"] for r in jobs.missing_bars(spark, odd).groupBy("ticker").count()
+               .withColumnRenamed("count", "n").collect()}
+    assert coverage
+    for ticker, row in coverage.items():
+        assert row["expected_days"] - row["bar_days"] == missing.get(ticker, 0)
+        assert row["coverage"] == pytest.approx(row["bar_days"] / row["expected_days"])
