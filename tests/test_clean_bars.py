@@ -154,3 +154,11 @@ def test_coverage_agrees_with_missing_bars(spark, odd):
     for ticker, row in coverage.items():
         assert row["expected_days"] - row["bar_days"] == missing.get(ticker, 0)
         assert row["coverage"] == pytest.approx(row["bar_days"] / row["expected_days"])
+
+
+def test_quarantine_and_accepted_split_every_bar(spark, odd):
+    raw = read_table(spark, odd, "daily_bars")
+    listings = read_table(spark, odd, "listings")
+    bad = bar_ops.invalid_bars(raw, listings).count()
+    good = bar_ops.accepted_bars(raw, listings).count()
+    assert bad + good == raw.count() and bad > 0

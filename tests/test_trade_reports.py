@@ -79,3 +79,15 @@ def test_approximate_reports_are_close(spark, sf001):
         for frac, name in ((0.5, "p50_size"), (0.99, "p99_size")):
             ranks = [i + 1 for i, v in enumerate(values) if v == q[ticker][name]]
             assert ranks and min(abs(k - frac * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_reconciliation_status_matches_sides(spark, odd):
+    rows = jobs.bar_trade_reconciliation(spark, odd).collect()
+    assert rows
+    for r in rows:
+        if r["status"] == "trades_only":
+            assert r["bar_volume"] is None and r["trade_volume"] is not None
+        elif r["status"] == "bar_only":
+            assert r["trade_volume"] is None and r["trade_close"] is None
+        else:
+            assert r["status"] == "both" and r["trade_volume"] is not None
