@@ -2,8 +2,8 @@
 
 Single words often decide nothing: an insult is harmless in a quotation, and a group is mentioned in news.
 A factorization machine gives every term a weight and a short vector; the inner product of two terms'
-vectors is the extra weight of their meeting in one text. Terms are 64-bit hashes of words and of the
-beginnings of words, which cover inflected forms, so no word list is kept and terms don't collide.
+vectors is the extra weight of their meeting in one text. Terms are 64-bit hashes of words in lower case, so no
+word list is kept and terms don't collide.
 """
 
 from __future__ import annotations
