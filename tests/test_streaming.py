@@ -91,10 +91,16 @@ def test_average_returns_follow_restatements_across_restart(spark, small):
 def test_bar_store_resumes_and_ignores_repeated_batches(spark, small):
     bars = read_table(spark, small, "daily_bars")
     store = BarStore(spark, tempfile.mkdtemp(prefix="store-"))
-    assert store.apply_batches(bars, days_per_commit=400, max_commits=3) == 3
-    first_stop = store.last_applied_batch()
-    store.apply_batches(bars, days_per_commit=250)
-    assert store.last_applied_batch() > first_stop
+    days = [r[0] for r in bars.select(F.to_date("received_at")).distinct().orderBy(F.to_date("received_at")).collect()]
+    stop = days[len(days) // 2]
+    assert store.apply_batches(bars, until=stop) == len(days) // 2 + 1
+    assert store.last_applied_batch() == stop
+    early = bars.where(F.to_date("received_at") <= F.lit(stop))
+    assert _sorted(store.curated()) == _sorted(curated_bars(early))
+    assert store.apply_batches(bars) == len(days) - len(days) // 2 - 1
+    assert store.apply_batches(bars) == 0
+    log = spark.read.parquet(store.log_path)
+    assert log.select("batch_day").distinct().count() == len(days)
     expected = _sorted(curated_bars(bars))
     assert _sorted(store.curated()) == expected
     store.upsert(bars.where(F.year("received_at") == 2020))
@@ -146,6 +152,35 @@ def test_compaction_keeps_the_current_table(spark, small):
     assert _sorted(jobs.read_trade_bars(spark, root)) == expected
 
 
+def test_bar_store_reads_upserts_whatever_the_clock_says(spark, small, monkeypatch):
+    bars = read_table(spark, small, "daily_bars")
+    store = BarStore(spark, tempfile.mkdtemp(prefix="store-clock-"))
+    store.upsert(bars.where(F.year("received_at") < 2020))
+    store.compact()
+    monkeypatch.setattr("time.time_ns", lambda: 0)
+    store.upsert(bars.where(F.year("received_at") >= 2020))
+    assert _sorted(store.curated()) == _sorted(curated_bars(bars))
+
+
+def test_a_large_month_is_written_by_several_tasks(spark):
+    """One month of made-up bars of many tickers, with small target files."""
+    rows = spark.range(60_000).select(
+        F.lit("2024-03-05").alias("date"), *[(F.rand(i) * 100).alias(c) for i, c in enumerate(["open", "high", "low", "close"])],
+        F.col("id").alias("volume"), F.concat(F.lit("T"), F.col("id")).alias("ticker"),
+        F.lit("2024-03-05 18:00:00").cast("timestamp_ntz").alias("received_at"),
+    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        store = BarStore(spark, tempfile.mkdtemp(prefix="store-month-"))
+        store.upsert(rows)
+    finally:
+        spark.conf.set(size, before)
+    assert len(spark.read.parquet(store.log_path).inputFiles()) > 1
+    assert store.curated().count() == 60_000
+
+
 def test_bar_store_compaction_keeps_curated_table(spark, small):
     bars = read_table(spark, small, "daily_bars")
     store = BarStore(spark, tempfile.mkdtemp(prefix="store-compact-"))

@@ -31,8 +31,9 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     ).where(F.col("date").isNotNull())
 
 
-def latest_version(cleaned: DataFrame) -> DataFrame:
-    """One row per (date, ticker): the delivery with the latest ``received_at``.
+def latest_version(cleaned: DataFrame, *by: str) -> DataFrame:
+    """One row per (date, ticker), and per value of the columns ``by`` if given:
+    the delivery with the latest ``received_at``.
 
     ``max`` over a struct led by ``received_at`` is an ordinary aggregate, so
     Spark combines map-side before the shuffle and a hot ticker never gathers
@@ -40,7 +41,7 @@ def latest_version(cleaned: DataFrame) -> DataFrame:
     largest remaining values win, which keeps the choice deterministic.
     """
     latest = F.max(F.struct("received_at", "close", "open", "high", "low", "volume")).alias("v")
-    return cleaned.groupBy("date", "ticker").agg(latest).select(
+    return cleaned.groupBy("date", "ticker", *by).agg(latest).select(
         "date",
         "ticker",
         "v.open",
@@ -49,6 +50,7 @@ def latest_version(cleaned: DataFrame) -> DataFrame:
         "v.close",
         "v.volume",
         "v.received_at",
+        *by,
     )
 
 

@@ -302,7 +302,8 @@ def drawdown_by_ticker(curated: DataFrame) -> DataFrame:
     """Per ticker: the largest fall of the close from a running peak, as a
     fraction (close / peak - 1, at most 0), with the peak's and the trough's
     dates and closes. The peak is the first date the running high close was
-    reached; among equal falls the earliest trough wins.
+    reached; among equal falls the earliest trough wins. While the peak is 0 there
+    is no fall.
 
     Running peaks come from a window per ticker over curated bars (one row per
     ticker and day); the worst fall is then a mergeable ``min`` over structs.
@@ -311,7 +312,7 @@ def drawdown_by_ticker(curated: DataFrame) -> DataFrame:
     running = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     peak = F.max(F.struct(F.col("close"), (-F.unix_date("date")).alias("neg_day"), F.col("date"))).over(running)
     with_peak = closes.withColumn("peak", peak).withColumn(
-        "drawdown", F.col("close") / F.col("peak.close") - F.lit(1.0)
+        "drawdown", F.coalesce(F.try_divide(F.col("close"), F.col("peak.close")), F.lit(1.0)) - F.lit(1.0)
     )
     worst = with_peak.groupBy("ticker").agg(
         F.min(

@@ -122,7 +122,7 @@ def trade_price_outliers(prints: DataFrame, high: float = 2.0, low: float = 0.5)
     reference = priced.groupBy("ticker", "date").agg(
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").alias("reference_price")
     )
-    ratio = F.col("price") / F.col("reference_price")
+    ratio = F.try_divide(F.col("price"), F.col("reference_price"))  # null for a reference of 0
     return (
         priced.join(reference, ["ticker", "date"], "inner")
         .select("trade_id", "ticker", "trade_ts", "price", "reference_price", ratio.alias("ratio"))
@@ -229,18 +229,19 @@ def bar_trade_reconciliation(
 def bar_trade_vwap_gap(curated: DataFrame, vwaps: DataFrame) -> DataFrame:
     """Vendor closing price against the trade-built VWAP of the same ticker and
     date, where both exist: the gap in price units and as a fraction of the
-    VWAP. Large gaps point at stale or misdated vendor bars."""
+    VWAP (null for a VWAP of 0). Large gaps point at stale or misdated vendor bars."""
     both = curated.select("date", "ticker", "close").join(
         vwaps.select("date", "ticker", "vwap"), ["date", "ticker"], "inner"
     )
     gap = F.col("close") - F.col("vwap")
-    return both.select("date", "ticker", "close", "vwap", gap.alias("gap"), (gap / F.col("vwap")).alias("gap_pct"))
+    return both.select("date", "ticker", "close", "vwap", gap.alias("gap"), F.try_divide(gap, F.col("vwap")).alias("gap_pct"))
 
 
 def realised_volatility(prints: DataFrame, bucket_minutes: int = 5) -> DataFrame:
     """Per ticker and trade date: realised volatility, the square root of the
     summed squared log changes between the last prices of consecutive
-    non-empty ``bucket_minutes`` buckets of that day.
+    non-empty ``bucket_minutes`` buckets of that day. Changes from or to a price
+    of 0 have no logarithm and are left out.
 
     Last prices follow (trade_ts, trade_id) over distinct prints with a price
     and a positive size. The change window runs per ticker and day over at
@@ -254,7 +255,7 @@ def realised_volatility(prints: DataFrame, bucket_minutes: int = 5) -> DataFrame
         .agg(F.max_by("price", F.struct("trade_ts", "trade_id")).alias("last_price"))
     )
     day = Window.partitionBy("ticker", "date").orderBy("bucket")
-    change = F.ln(F.col("last_price") / F.lag("last_price").over(day))
+    change = F.ln(F.try_divide(F.col("last_price"), F.lag("last_price").over(day)))
     return (
         last.withColumn("r", change)
         .groupBy("date", "ticker")

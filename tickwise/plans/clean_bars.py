@@ -20,10 +20,10 @@ def _curated(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_curated_bars(curated: DataFrame, path: str) -> None:
-    """Store curated bars with whole months per file, sorted by date then
-    ticker, so date filters prune files and row groups. Hash partitioning on
-    the month needs no sampling pass, unlike a range partitioning."""
-    clustered = curated.repartition(F.trunc("date", "month")).sortWithinPartitions("date", "ticker")
+    """Store curated bars with few months per file, sorted by date then ticker,
+    so date filters prune files and row groups. Spark rebalances the months by
+    size: a large one is written by several tasks."""
+    clustered = curated.hint("rebalance", F.trunc("date", "month")).sortWithinPartitions("date", "ticker")
     write_parquet(clustered, path)
 
 

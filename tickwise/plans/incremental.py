@@ -8,14 +8,10 @@ from tickwise.session import new_job_dir
 from tickwise.sources import read_table
 from tickwise.streaming.bar_store import BarStore
 
-# Batch days merged per commit when replaying a whole table: the result does
-# not depend on batch boundaries, so larger commits only save overhead.
-REPLAY_DAYS_PER_COMMIT = 366
-
 
 def bars_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the bar table to a fresh bar store as batches by arrival day, in
     order, and return the merged (curated) table."""
     store = BarStore(spark, new_job_dir(spark, "bar_store"))
-    store.apply_batches(read_table(spark, base_dir, "daily_bars"), days_per_commit=REPLAY_DAYS_PER_COMMIT)
+    store.apply_batches(read_table(spark, base_dir, "daily_bars"))
     return store.curated()

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions import row_hash
 from tickwise.operators import analytics, features, metrics, regression
-from tickwise.plans.price_models import FORMULA_COLUMNS
+from tickwise.plans.price_models import FORMULA_COLUMNS, FORMULA_NUMBERS
 from tickwise.session import new_job_dir
 from tickwise.sources import LoadedBars, load_bars_csv, parse_bars, read_table, write_csv, write_parquet
 
@@ -71,9 +72,11 @@ def bars_file_load(spark: SparkSession, bar_file: str) -> LoadedBars:
     return load_bars_csv(spark, bar_file, view_name=None)
 
 
-def bars_to_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the bar table, dates parsed, to a fresh Parquet folder and read it back."""
-    path = new_job_dir(spark, "bars_parquet")
+def bars_to_parquet(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the bar table, dates parsed, as Parquet to ``path``, replacing earlier
+    output, and read it back. Without a path it goes to a fresh folder of the
+    shared directory."""
+    path = path or new_job_dir(spark, "bars_parquet")
     write_parquet(parse_bars(read_table(spark, base_dir, "daily_bars")), path)
     return spark.read.parquet(path)
 
@@ -84,7 +87,7 @@ class PriceModelOutputs:
 
     summary: DataFrame
     formula_preview: DataFrame
-    split_model_coefficients: int
+    split_fit: regression.EffectsFit
     cross_validation: regression.CrossValidation
 
 
@@ -112,9 +115,9 @@ def price_model_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
         formula = regression.formula_features().fit(design.drop("date"))
         prepared = formula.transform(design)
         preview_path = f"{out_dir}/formula_preview"
-        write_parquet(prepared.select("date_text", "ticker", "close", F.col("label")).limit(20), preview_path)
-        train = prepared.where(F.pmod(row_hash("ticker", "date"), F.lit(10)) < 7)
-        split_model = regression.linear_regression("label").fit(train)
+        write_parquet(prepared.select("date_text", "ticker", "close", "label", vector_to_array("features").alias("features")).limit(20), preview_path)
+        train = design.where(F.pmod(row_hash("ticker", "date"), F.lit(10)) < 7)
+        split_fit = regression.fit_with_effects(train, FORMULA_NUMBERS, ["date_text", "ticker"])
         cv = regression.cross_validate(spark, rows)
         scored = cv.score(rows)
         errors = metrics.regression_metrics(scored, label="close", prediction="prediction")
@@ -134,7 +137,7 @@ def price_model_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return PriceModelOutputs(
         spark.read.parquet(summary_path),
         spark.read.parquet(preview_path),
-        split_model.numFeatures,
+        split_fit,
         cv,
     )
 

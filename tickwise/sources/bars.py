@@ -33,15 +33,14 @@ BAR_SCHEMA = T.StructType(
 BAR_COLUMNS = [f.name for f in BAR_SCHEMA.fields]
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 
-# Text layout of timestamps in bar files: ISO with microseconds.
+# Text layout of timestamps in written bar files: ISO with microseconds. Any ISO
+# form is read, with a T or a space and with or without a fraction.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# CSV options that keep text exactly as stored (no trimming) and write nulls as
-# empty fields.
+# CSV options that keep text exactly as stored (no trimming).
 _CSV_TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": TIMESTAMP_TEXT_FORMAT,
     "nanValue": "NaN",
 }
 
@@ -148,6 +147,6 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """
     (
         df.write.mode("overwrite")
-        .options(header=str(header).lower(), **_CSV_TEXT_OPTIONS)
+        .options(header=str(header).lower(), timestampNTZFormat=TIMESTAMP_TEXT_FORMAT, **_CSV_TEXT_OPTIONS)
         .csv(path)
     )

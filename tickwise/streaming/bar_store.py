@@ -2,14 +2,14 @@
 
 Batches are cleaned like ``operators.bars.curated_bars`` (strict dates,
 trimmed upper-case tickers, NaN prices as null), reduced to the latest
-delivery per key within the batch and appended to a log partitioned by bar
+delivery per key and arrival day and appended to a log partitioned by bar
 month. The curated table is the latest delivery per key over the log. Because
 "latest ``received_at`` wins" is order-independent and idempotent, batches can
 be re-applied, split differently or applied after a restart without changing
 the result; progress markers let a run resume after the last applied batch.
 
-Every upsert tags its log rows with a generation (its start time in
-microseconds). ``compact`` writes the curated table as a snapshot, also
+Every upsert tags its log rows with a generation, one more than the largest in
+the log. ``compact`` writes the curated table as a snapshot, also
 partitioned by month; readers combine the newest snapshot with the log rows of
 later generations, which Parquet statistics let them find without reading the
 older log files. Nothing is ever deleted.
@@ -18,7 +18,6 @@ older log files. Nothing is ever deleted.
 from __future__ import annotations
 
 import datetime
-import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,14 +53,18 @@ class BarStore:
         self.progress_path = f"{self.path}/_progress"
 
     def upsert(self, bars: DataFrame) -> None:
-        """Merge raw bars into the store: newer deliveries replace older ones."""
-        generation = time.time_ns() // 1000
+        """Merge raw bars into the store: newer deliveries replace older ones.
+
+        Each arrival day is reduced by itself and keeps its deliveries in the log.
+        """
+        log = self._read(self.log_path)
+        newest = None if log is None else log.agg(F.max(GENERATION).alias("g")).first()["g"]
         latest = (
-            latest_version(clean_bars(bars))
+            latest_version(clean_bars(bars).withColumn(BATCH_DAY, F.to_date("received_at")), BATCH_DAY)
             .withColumn(MONTH, F.trunc("date", "month"))
-            .withColumn(GENERATION, F.lit(generation).cast("bigint"))
+            .withColumn(GENERATION, F.lit((newest or 0) + 1).cast("bigint"))
         )
-        latest.repartition(MONTH).write.mode("append").partitionBy(MONTH).parquet(self.log_path)
+        latest.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(self.log_path)
 
     def _read(self, path: str) -> DataFrame | None:
         try:
@@ -75,6 +78,7 @@ class BarStore:
         """Rows of the newest snapshot and of the log generations after it."""
         log = self._read(self.log_path)
         snapshots = self._read(self.snapshot_path)
+        log = None if log is None else log.drop(BATCH_DAY)
         if snapshots is None:
             return log
         upto = snapshots.agg(F.max(UPTO).alias("u")).first()["u"]
@@ -94,7 +98,7 @@ class BarStore:
         snapshot = current.withColumn(MONTH, F.trunc("date", "month")).withColumn(
             GENERATION, F.lit(upto).cast("bigint")
         ).withColumn(UPTO, F.lit(upto).cast("bigint"))
-        snapshot.repartition(MONTH).write.mode("append").partitionBy(UPTO, MONTH).parquet(self.snapshot_path)
+        snapshot.hint("rebalance", MONTH).write.mode("append").partitionBy(UPTO, MONTH).parquet(self.snapshot_path)
         return int(upto)
 
     def curated(self, dates: DataFrame | None = None) -> DataFrame:
@@ -128,32 +132,24 @@ class BarStore:
             "append"
         ).json(self.progress_path)
 
-    def apply_batches(self, bars: DataFrame, days_per_commit: int = 1, max_commits: int | None = None) -> int:
-        """Apply ``bars`` as batches by calendar day of ``received_at``, in
-        ascending order, resuming after the last recorded batch.
+    def apply_batches(self, bars: DataFrame, until: datetime.date | None = None) -> int:
+        """Apply ``bars`` as batches by calendar day of ``received_at``, resuming
+        after the last recorded day and stopping after ``until`` if given.
 
-        ``days_per_commit`` consecutive batch days are merged in one commit (the
-        result does not depend on batch boundaries); progress is recorded after
-        each commit. ``max_commits`` stops early, as a run would be stopped.
-        Returns the number of commits made.
+        All pending days are reduced and written in one job, each as a batch of its
+        own. Progress is recorded afterwards; a run that stops before that applies
+        the same days again, which changes nothing. Returns the number of days.
         """
         done = self.last_applied_batch()
-        pending = bars if done is None else bars.where(F.col("received_at") >= _day_start(done, 1))
-        days = [
-            r[BATCH_DAY]
-            for r in pending.select(F.to_date("received_at").alias(BATCH_DAY)).distinct().orderBy(BATCH_DAY).collect()
-        ]
-        commits = 0
-        for start in range(0, len(days), days_per_commit):
-            if max_commits is not None and commits >= max_commits:
-                break
-            group = days[start : start + days_per_commit]
-            # Bounds on the raw arrival time reach the Parquet scan as pushed
-            # filters, so a commit reads only the row groups of its days.
-            batch = bars.where(
-                (F.col("received_at") >= _day_start(group[0], 0)) & (F.col("received_at") < _day_start(group[-1], 1))
-            )
-            self.upsert(batch)
-            self.record_progress(group[-1])
-            commits += 1
-        return commits
+        pending = bars.where(F.col("received_at").isNotNull())
+        # Bounds on the raw arrival time reach the Parquet scan as pushed filters.
+        if done is not None:
+            pending = pending.where(F.col("received_at") >= _day_start(done, 1))
+        if until is not None:
+            pending = pending.where(F.col("received_at") < _day_start(until, 1))
+        day = F.to_date("received_at")
+        days = pending.agg(F.count_distinct(day).alias("n"), F.max(day).alias("last")).first()
+        if days["n"]:
+            self.upsert(pending)
+            self.record_progress(days["last"])
+        return days["n"]
