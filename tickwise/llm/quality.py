@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickwise.llm import labels as label_tools
 from tickwise.llm.text_batches import byte_parts, token_hashes, word_and_mark_kinds
 
-WORD_BUCKETS = 1 << 14
+WORD_BUCKETS = 1 << 13
 DIMENSIONS = 24
 CHUNKS = 64
 HIDDEN = 24
@@ -42,7 +42,8 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """WORD_BUCKETS vectors of DIMENSIONS, from the neighbours of every word of every document.
 
     Each task adds up its words' neighbours in one table of fixed size and emits it in CHUNKS slices. These
-    are summed in two steps, first within groups of tasks, so no task reads more than a share of them.
+    are summed in two steps, first within groups of tasks and then by slice, so no task reads more than a share
+    of them and only one table reaches the driver.
     """
     kinds = word_and_mark_kinds()
     width = WORD_BUCKETS * DIMENSIONS // CHUNKS
@@ -58,25 +59,25 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
                     row = _buckets(word) * DIMENSIONS
                     for dimension, sign in _index_entries(context):
                         table += np.bincount(row + dimension, sign, len(table))
-        yield slices(table)
+        yield slices(dict(enumerate(table.reshape(CHUNKS, width))))
 
-    def slices(table: np.ndarray) -> pa.RecordBatch:
-        sums = pa.array([x.astype("<f8").tobytes() for x in table.reshape(CHUNKS, width)], pa.binary())
-        return pa.record_batch([pa.array(range(CHUNKS), pa.int32()), sums], ["chunk", "sums"])
+    def slices(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        data = pa.array([x.astype("<f4").tobytes() for x in sums.values()], pa.binary())
+        return pa.record_batch([pa.array(list(sums), pa.int32()), data], ["chunk", "sums"])
 
-    def add(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CHUNKS, width))
-        for batch in groups:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
             for chunk, sums in zip(batch["chunk"].to_pylist(), batch["sums"]):
-                total[chunk] += np.frombuffer(sums.as_buffer(), "<f8")
-        yield slices(total.ravel())
+                total[chunk] = total.get(chunk, 0.0) + np.frombuffer(sums.as_buffer(), "<f4").astype(float)
+        yield slices(total)
 
     schema = "chunk int, sums binary"
     tables = docs.select(F.col(text_col).cast("string")).mapInArrow(count, schema)
-    spread = tables.repartition(16, F.xxhash64("sums")).mapInArrow(add, schema)
+    groups = tables.repartition(16, F.xxhash64("sums")).mapInArrow(add, schema)
     total = np.zeros((CHUNKS, width))
-    for chunk, sums in spread.collect():  # 16 tables of 3 MB, whatever the corpus
-        total[chunk] += np.frombuffer(sums, "<f8")
+    for chunk, sums in groups.repartition(16, "chunk").mapInArrow(add, schema).collect():  # CHUNKS rows
+        total[chunk] = np.frombuffer(sums, "<f4")
     vectors = total.reshape(WORD_BUCKETS, DIMENSIONS)
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
