@@ -1,8 +1,8 @@
 """Byte-level byte-pair encoding of whole texts, and its inverse.
 
 The merges of a byte-pair vocabulary are reproduced without running them over each text. Bytes are mapped
-to Latin-1 characters, so that an Aho-Corasick automaton over the vocabulary finds the longest token at
-every position in one pass. The encoder takes these longest tokens from left to right and falls back to
+to Latin-1 characters, so that the trie of an Aho-Corasick automaton over the vocabulary finds the longest token
+from any position in one step. The encoder takes these longest tokens from left to right and falls back to
 shorter ones where two neighbours are incompatible: where merging their joined bytes would not give back
 exactly these two tokens. A sequence whose neighbours are all compatible is the one that the merges give,
 and it is unique, so a position that once proved a dead end stays one and the search is linear.
@@ -47,11 +47,12 @@ class BytePairCodec:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern)
+        self.characters = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.automaton = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (rank, len(token) - 1))
-        self.automaton.make_automaton()
+        for token, rank in self.characters.items():
+            self.automaton.add_word(token, rank)
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
+        self.longest_token = max(map(len, ranks), default=0)
         self.shorter = {rank: self._longest_proper_prefix(token) for token, rank in ranks.items()}
         self.packed = _Memo(self._pack)
         self.halves = _Memo(self._halves)
@@ -92,17 +93,23 @@ class BytePairCodec:
                     return False
         return True
 
+    def _longest(self, text: str, at: int) -> int | None:
+        """The longest token that starts at a position; None at the end."""
+        part = text[at : at + self.longest_token]
+        size = self.automaton.longest_prefix(part)  # of any token's beginning, which may not be a token itself
+        while size and part[:size] not in self.characters:
+            size -= 1
+        return self.characters[part[:size]] if size else None
+
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
         if piece in self.ranks:
             return [self.ranks[piece]]
         size, lengths, shorter, compatible = len(piece), self.lengths, self.shorter, self.compatible
-        longest: list[int | None] = [None] * (size + 1)
-        for end, (token, before) in self.automaton.iter(piece.decode("latin-1")):
-            longest[end - before] = token  # later matches from one start are longer
+        text = piece.decode("latin-1")
         found: list[int] = []
         dead: set[int] = set()
-        at, token = 0, longest[0]
+        at, token = 0, self._longest(text, 0)
         while at < size:
             while token is not None and (
                 at + lengths[token] in dead or found and not compatible[found[-1], token]
@@ -111,7 +118,7 @@ class BytePairCodec:
             if token is not None:
                 found.append(token)
                 at += lengths[token]
-                token = longest[at]
+                token = self._longest(text, at)
             else:
                 dead.add(at)
                 last = found.pop()
