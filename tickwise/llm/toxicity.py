@@ -146,7 +146,7 @@ def score(text: Column, model: FactorizationMachine) -> Column:
     return F.arrow_udf(probability, "double")(hashed_terms(text, model.terms))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> FactorizationMachine:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 7_000) -> FactorizationMachine:
     """Train on at most max_rows labelled documents outside the hold-out.
 
     docs has doc_id and text, labels has doc_id and toxic (0 or 1).
