@@ -23,7 +23,8 @@ def write_curated_bars(curated: DataFrame, path: str) -> None:
     """Store curated bars with few months per file, sorted by date then ticker,
     so date filters prune files and row groups. Spark rebalances the months by
     size: a large one is written by several tasks."""
-    clustered = curated.hint("rebalance", F.trunc("date", "month")).sortWithinPartitions("date", "ticker")
+    months = curated.withColumn("month", F.trunc("date", "month")).hint("rebalance", "month")
+    clustered = months.drop("month").sortWithinPartitions("date", "ticker")
     write_parquet(clustered, path)
 
 
