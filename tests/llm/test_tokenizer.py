@@ -53,3 +53,13 @@ def test_column_functions(spark, library):
     assert [r["token_ids"] for r in rows] == [library.encode_ordinary(t or "") for t in texts]
     assert [bytes(r["back"]) for r in rows] == [(t or "").encode() for t in texts]
     assert bpe.tokenize(docs.limit(0), tokenizer).count() == 0
+
+
+def test_packed_ids(spark, library):
+    texts = [None, "", "Hello wörld", *random_texts(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    tokenizer = jobs.default_tokenizer(spark)
+    packed = docs.select("doc_id", tokenizer.encode(F.col("text"), packed=True).alias("ids"))
+    rows = packed.withColumn("back", tokenizer.decode(F.col("ids"))).orderBy("doc_id").collect()
+    assert [np.frombuffer(r["ids"], "<u4").tolist() for r in rows] == [library.encode_ordinary(t or "") for t in texts]
+    assert [bytes(r["back"]) for r in rows] == [(t or "").encode() for t in texts]

@@ -11,7 +11,7 @@ and it is unique, so a position that once proved a dead end stays one and the se
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import ahocorasick
@@ -56,6 +56,8 @@ class BytePairCodec:
         self.shorter = {rank: self._longest_proper_prefix(token) for token, rank in ranks.items()}
         self.packed = _Memo(self._pack)
         self.halves = _Memo(self._halves)
+        self.starts = _Memo(lambda token: self._growth(token, 0))
+        self.ends = _Memo(lambda token: self._growth(token, 1))
         self.compatible = _Memo(self._compatible)
 
     def _longest_proper_prefix(self, token: bytes) -> int | None:
@@ -70,6 +72,18 @@ class BytePairCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
 
+    def _growth(self, token: int | None, half: int) -> list[tuple[bytes, int]]:
+        """The parts that one edge of a token grows through, each with the rank of the merge that takes it up.
+
+        half is 0 for the token's start and 1 for its end. The whole token comes first; no merge takes it up.
+        """
+        until, parts = len(self.ranks), []
+        while token is not None:
+            parts.append((self.tokens[token], until))
+            until, halves = token, self.halves[token]
+            token = halves and halves[half]
+        return parts
+
     def _compatible(self, pair: tuple[int, int]) -> bool:
         """Whether merging the joined bytes of two tokens gives these two tokens.
 
@@ -77,17 +91,10 @@ class BytePairCodec:
         token. The pair breaks if one such part of the left token merges with one of the right token before
         either is taken up by its own side. Of equal merges the leftmost goes first.
         """
-        sides = []
-        for token, half in zip(pair, (1, 0)):
-            until, parts = len(self.ranks), []
-            while token is not None:
-                parts.append((self.tokens[token], until))
-                until, halves = token, self.halves[token]
-                token = halves and halves[half]
-            sides.append(parts)
         rank_of = self.ranks.get
-        for left, left_until in sides[0]:
-            for right, right_until in sides[1]:
+        starts = self.starts[pair[1]]
+        for left, left_until in self.ends[pair[0]]:
+            for right, right_until in starts:
                 rank = rank_of(left + right)
                 if rank is not None and rank < left_until and rank <= right_until:
                     return False
@@ -133,7 +140,7 @@ class BytePairCodec:
         """Token ids of a text as little-endian 32-bit integers."""
         return b"".join(map(self.packed.__getitem__, self.pieces.findall(text)))
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
@@ -148,6 +155,12 @@ def _codec(rank_file: bytes, pattern: str) -> BytePairCodec:
     return BytePairCodec(parse_ranks(rank_file), pattern)
 
 
+@cache
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    """Tokens by rank: all that decoding needs."""
+    return {rank: token for token, rank in parse_ranks(rank_file).items()}
+
+
 class Tokenizer:
     """Column functions that encode and decode with one vocabulary.
 
@@ -160,31 +173,51 @@ class Tokenizer:
             self.rank_file = spark.sparkContext.broadcast(file.read())
         self.pattern = pattern
 
-    def encode(self, text: Column) -> Column:
-        """Token ids as array<int>; no ids for a null or empty text."""
+    def encode(self, text: Column, packed: bool = False) -> Column:
+        """Token ids as array<int>, or packed: as binary, four bytes for each id, the lowest first.
+
+        A null or empty text has no ids.
+        """
         rank_file, pattern = self.rank_file, self.pattern
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(rank_file.value, pattern)
-            for texts in batches:
+            for texts in _small_batches(batches):
                 ids = [codec.encode(x.as_py() or "") for x in texts]
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                if packed:
+                    yield pa.array(ids, pa.binary())
+                else:
+                    ends = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
+                    yield pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
-        return F.arrow_udf(encode, "array<int>")(text)
+        return F.arrow_udf(encode, "binary" if packed else "array<int>")(text)
 
     def decode(self, ids: Column) -> Column:
-        """The bytes that the ids stand for, as binary; null for null."""
-        rank_file, pattern = self.rank_file, self.pattern
+        """The bytes that the ids, an array or packed, stand for, as binary; null for null."""
+        rank_file = self.rank_file
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _codec(rank_file.value, pattern)
-            for arrays in batches:
-                yield pa.array([None if x is None else codec.decode(x) for x in (a.as_py() for a in arrays)], pa.binary())
+            token = _tokens(rank_file.value).__getitem__
+            for rows in _small_batches(batches):
+                yield pa.array([b"".join(map(token, _id_list(row))) if row.is_valid else None for row in rows], pa.binary())
 
         return F.arrow_udf(decode, "binary")(ids)
 
 
+def _small_batches(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The same rows, fewer at a time, so that a worker holds the results of few texts."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
+def _id_list(ids: pa.Scalar) -> list[int]:
+    """Ids of one row, an array or packed."""
+    if isinstance(ids, pa.ListScalar):
+        return ids.values.to_numpy().tolist()
+    return np.frombuffer(ids.as_buffer(), "<i4").tolist()
+
+
 def tokenize(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """The documents with the token ids of their whole texts in ids_col, which replaces a column of that name.
 

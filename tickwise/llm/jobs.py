@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import bpe, decontamination, labels, language_id, license_scan, line_dedup, quality, sharding, simhash_dedup, toxicity, vector_search
@@ -23,22 +20,13 @@ def default_tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.Tok
     return bpe.Tokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers, in lowercase hex."""
-
-    def digest(arrays: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(np.asarray(a.values, "<u4").tobytes()).hexdigest() for a in arrays], pa.string())
-
-    return F.arrow_udf(digest, "string")(ids)
-
-
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document the number of tokens and digests of its token ids and of the bytes decoded from them."""
+    """Per document the number of tokens and digests of its packed token ids and of the bytes decoded from them."""
     tokenizer = default_tokenizer(spark)
-    tokens = bpe.tokenize(read_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer)
-    ids = F.col("token_ids")
-    return tokens.select(
-        "doc_id", F.size(ids).cast("bigint").alias("n_tokens"), ids_digest(ids).alias("ids_sha256"),
+    docs = read_table(spark, base_dir, "documents")
+    ids = F.col("ids")
+    return docs.select("doc_id", tokenizer.encode(F.col("text"), packed=True).alias("ids")).select(
+        "doc_id", (F.octet_length(ids) / 4).cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
     )
 
