@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("daily_bars", "trade_prints", "listings", "trading_days")
+TABLES = ("daily_bars", "trade_prints", "listings", "trading_days", "corporate_actions")
 
 
 @pytest.fixture(scope="session")
