@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import glob
 import math
+import os
+import random
 import tempfile
 
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import analytics, forecast
 from tickwise.operators.bars import curated_bars
-from tickwise.plans import whole_jobs
+from tickwise.plans import clean_bars, whole_jobs
 from tickwise.sources import load_bars_csv, read_table, register_view, write_csv, write_parquet
 from tickwise.sources.bars import BAR_SCHEMA
 
@@ -86,6 +88,34 @@ def test_forecast_uses_only_earlier_labels_and_keeps_up_with_baseline(spark, sf0
     assert naive["rmse"] == pytest.approx(math.sqrt(naive["mse"]))
 
 
+def test_forecast_learns_momentum_and_keeps_zero_closes(spark):
+    # Made-up prices: each change repeats most of the last one; one ticker closes at 0 near the end.
+    source, rows = random.Random(3), []
+    for ticker in "ABCD":
+        close, change = 100.0, 0.0
+        for n in range(240):
+            change = 0.8 * change + source.gauss(0, 0.01)
+            before, close = close, close * (1 + change)
+            rows.append((datetime.date(2023, 1, 1) + datetime.timedelta(n), ticker, before, close))
+    rows += [(datetime.date(2023, 1, 1) + datetime.timedelta(n), "ZERO", 1.0, 0.0) for n in (236, 237, 238)]
+    bars = spark.createDataFrame(rows, "date date, ticker string, open double, close double")
+    bars = bars.withColumn("high", F.greatest("open", "close")).withColumn("low", F.least("open", "close"))
+    result = forecast.next_day_close_forecast(bars, test_dates=60)
+    report = result.report.first()
+    assert result.shrink > 0
+    assert report["test_rows"] == 4 * 60 + 2
+    assert report["model_rmse"] < 0.85 * report["naive_rmse"]
+    assert [r["prediction"] for r in result.predictions.where("ticker = 'ZERO'").collect()] == [0.0, 0.0]
+
+
+def test_forecast_job_stores_its_error_report(spark, sf001):
+    forecasts = clean_bars.next_day_close_forecast(spark, sf001)
+    folder = os.path.dirname(os.path.dirname(forecasts.inputFiles()[0]))
+    report = spark.read.parquet(f"{folder}/error_report").first()
+    assert report["test_rows"] == forecasts.count() > 0
+    assert report["naive_rmse"] > 0
+
+
 def test_naive_metrics_by_hand(spark):
     # Made-up closes of two tickers with a date gap.
     t = datetime.datetime(2024, 1, 9)

@@ -113,7 +113,7 @@ def top_traded_days(bars: DataFrame, n: int = 20) -> DataFrame:
 def _traded_value_stats(bars: DataFrame) -> DataFrame:
     tv = traded_value_exact()
     return bars.groupBy("ticker").agg(
-        F.avg(tv).cast("double").alias("avg_traded_value"),
+        F.try_divide(F.sum(tv).cast("double"), F.count(tv)).alias("avg_traded_value"),
         F.sum(tv).cast("double").alias("total_traded_value"),
     )
 

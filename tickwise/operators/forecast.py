@@ -83,11 +83,10 @@ def next_day_close_forecast(curated: DataFrame, test_dates: int = 250, ridge: fl
     date precedes the validation period (the ``test_dates`` dates before the
     test period) and shrunk towards the baseline by the factor that scores
     best there; the chosen factor is then refit on every bar whose next date
-    precedes the test period. Each fit is one aggregation pass.
+    precedes the test period. Each fit is one aggregation pass. Bars that close
+    at 0 have no relative change to learn from; their forecast is 0.
     """
-    signals = with_signals(curated).where(
-        F.col("close").isNotNull() & F.col("next_close").isNotNull() & F.col("target").isNotNull()
-    )
+    signals = with_signals(curated).where(F.col("close").isNotNull() & F.col("next_close").isNotNull())
     fitted = signals.cache()
     try:
         shrink, coefficients = _choose_model(fitted, curated, test_dates, ridge)
@@ -114,7 +113,8 @@ def _choose_model(signals: DataFrame, curated: DataFrame, test_dates: int, ridge
     every bar labelled before the test period (None when there is no model)."""
     test_start = _nth_last_date(curated, test_dates)
     valid_start = _nth_last_date(curated, 2 * test_dates)
-    early = signals.where(F.col("next_date") < valid_start)
+    labelled = signals.where(F.col("target").isNotNull())
+    early = labelled.where(F.col("next_date") < valid_start)
     valid = signals.where((F.col("next_date") >= valid_start) & (F.col("next_date") < test_start))
     shrink = 0.0
     early_moments = elastic_net.collect_moments(early, SIGNAL_COLUMNS, "target")
@@ -131,7 +131,7 @@ def _choose_model(signals: DataFrame, curated: DataFrame, test_dates: int, ridge
             shrink = min(scored)[1]
     if shrink == 0:
         return 0.0, None
-    train_moments = elastic_net.collect_moments(signals.where(F.col("next_date") < test_start), SIGNAL_COLUMNS, "target")
+    train_moments = elastic_net.collect_moments(labelled.where(F.col("next_date") < test_start), SIGNAL_COLUMNS, "target")
     if train_moments.n <= len(SIGNAL_COLUMNS) + 1:
         return 0.0, None
     return shrink, elastic_net.solve(train_moments, ridge, 0.0)

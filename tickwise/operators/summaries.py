@@ -46,7 +46,7 @@ def ticker_return_summary(curated: DataFrame, trading_days: int = TRADING_DAYS_P
         exact_mean(F.sum("cents"), F.count("cents")).alias("avg_daily_return"),
         sd.alias("return_stddev"),
         _annualise(sd, trading_days).alias("annualized_volatility"),
-        F.avg(tv).cast("double").alias("avg_traded_value"),
+        F.try_divide(F.sum(tv).cast("double"), F.count(tv)).alias("avg_traded_value"),
         F.sum(tv).cast("double").alias("total_traded_value"),
     )
 

@@ -156,8 +156,14 @@ def naive_forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def next_day_close_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Next-close forecasts for the last 250 dates, trained on earlier dates."""
-    return forecast.next_day_close_forecast(_curated(spark, base_dir)).predictions
+    """Next-close forecasts for the last 250 dates, trained on earlier dates. They
+    are stored in a fresh folder of the shared directory, beside a report of
+    their error and that of the baseline."""
+    found = forecast.next_day_close_forecast(_curated(spark, base_dir))
+    root = new_job_dir(spark, "next_day_close_forecast")
+    write_parquet(found.report, f"{root}/error_report")
+    write_parquet(found.predictions, f"{root}/predictions")
+    return spark.read.parquet(f"{root}/predictions")
 
 
 def percent_return_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
