@@ -92,3 +92,11 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({c for _, _, c in groups_by_hand(rows)})
     assert dedup.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    source = random.Random(12)
+    texts = [" ".join(str(source.randrange(10**6)) for _ in range(60)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[4]), (9, texts[5])]
+    kept = dedup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts)

@@ -142,18 +142,19 @@ def close_fingerprints(fingerprints: DataFrame, radius: int = 4, shared: int = 2
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
-    """(doc_id, text_key, fingerprint, component_id) for every row of docs, which has doc_id and text.
+    """(doc_id, text_key, fingerprint, root, component_id) for every row of docs, which has doc_id and text.
 
-    component_id is the smallest doc_id among all documents that links connect, the row's own included; null
-    ids count only if a component has no other. Null, empty and blank texts have fingerprint 0.
+    root is the smallest fingerprint that links connect with the row's own, and tells components apart.
+    component_id is the smallest doc_id among their documents; null ids count only if a component has no
+    other, and components that share an id may share it. Null, empty and blank texts have fingerprint 0.
     """
     marked = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), simhash(F.col("text"), words).alias("fingerprint")).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     roots = connected_components(close_fingerprints(distinct, radius)).withColumnRenamed("node", "fingerprint")
     members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = members.join(least, "root").select("fingerprint", "component_id").checkpoint()
-    return marked.join(sized(named), "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    named = members.join(least, "root").select("fingerprint", "root", "component_id").checkpoint()
+    return marked.join(sized(named), "fingerprint").select("doc_id", "text_key", "fingerprint", "root", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
@@ -162,7 +163,7 @@ def keep_one_of_each(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFr
     A row that repeats id and text of the kept one goes as well. Columns are those of docs.
     """
     groups = near_duplicates(docs, words, radius)
-    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*").checkpoint()
+    kept = groups.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*").checkpoint()
     kept = sized(kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key")))
     found = docs.withColumn("_key", text_key(F.col("text"))).join(
         kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_key") == F.col("_kept_key")), "left_semi"
