@@ -102,6 +102,18 @@ def test_languages(spark):
     assert df.limit(5).select(nothing.predict(F.col("text"))["language"]).first()[0] == "und"
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    source = random.Random(6)
+    kinds = {"aa": ["ba", "do", "ki"], "bb": ["sch", "ung", "ter"], "cc": ["é", "eau", "tion"]}
+    langs = ["cc" if i % 100 == 0 else "bb" if i % 3 == 0 else "aa" for i in range(3000)]
+    docs = spark.createDataFrame([(i, prose(source, kinds[x], 20), x) for i, x in enumerate(langs)], "doc_id long, text string, lang string")
+    model = language_id.fit_languages(docs, max_rows=60)
+    rows = docs.where("lang = 'cc'").select("doc_id", model.predict(F.col("text"))["language"].alias("p")).collect()
+    assert np.mean([r["p"] == "cc" for r in rows if unseen(r["doc_id"])]) > 0.9
+    drawn = language_id._sample_ids(docs.select("doc_id", "lang"), 90).groupBy("lang").count().collect()
+    assert {r["lang"]: r["count"] for r in drawn} == {"aa": 30, "bb": 30, "cc": 30}
+
+
 def test_document_frequencies_count_each_text_once(spark):
     texts = ["aaa", "a" * 200_000, "b", None, "", "ab"]
     idf = language_id.inverse_frequencies(spark.createDataFrame([(t,) for t in texts], "text string"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tickwise.llm import labels as label_tools
@@ -180,24 +181,44 @@ def _gram_shares(text: Column) -> Column:
     return F.arrow_udf(shares, "struct<at: array<int>, share: array<float>>")(text)
 
 
+def _sample_ids(ids: DataFrame, max_rows: int) -> DataFrame:
+    """(doc_id, lang, place) of at most max_rows rows of ids, as evenly over the languages as their rows allow.
+
+    Of each language the ids with the smallest hash are taken; place counts them from 1.
+    """
+    counts = ids.groupBy("lang").agg(F.count("*").alias("n")).checkpoint()
+    left, level = max_rows, 0
+    sizes = sorted(r["n"] for r in counts.collect())
+    for k, n in enumerate(sizes):
+        level = max(left // (len(sizes) - k), 1)
+        left -= min(n, level)
+    # Few more than needed are ranked, so that no task sorts all ids of a frequent language.
+    likely = F.xxhash64("doc_id") / 2.0**64 + 0.5 <= (1.5 * level + 50) / F.col("n")
+    place = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    ranked = ids.join(F.broadcast(counts), "lang").where(likely).withColumn("place", place).where(F.col("place") <= level)
+    return ranked.orderBy("place", F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("doc_id", "lang", "place")
+
+
 def fit_languages(docs: DataFrame, max_rows: int = 4_000, scale: float = 100.0) -> LanguageModel:
     """Learn from the documents outside the hold-out that name their language.
 
     docs has doc_id, text and lang. All such rows count for the document frequencies; the weights come from
-    the max_rows ids with the smallest hash (of repeated ids, the smallest language and text). scale only brings the small n-gram shares to a size
-    that suits the learning rate.
+    at most max_rows of them, drawn from each language (of repeated ids, the smallest language and text), so that
+    rare languages are learned too. Every fifth row of a language only sets the temperature. scale only brings the
+    small n-gram shares to a size that suits the learning rate.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~label_tools.held_out(F.col("doc_id")))
     idf = inverse_frequencies(known)
-    ids = known.groupBy("doc_id").agg(F.min("lang").alias("lang")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    sample = known.join(F.broadcast(ids), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
-    rows = sample.orderBy(F.xxhash64("doc_id"), "doc_id").select("lang", _gram_shares(F.col("text")).alias("x")).toPandas()
+    ids = known.groupBy("doc_id").agg(F.min("lang").alias("lang")).checkpoint()
+    ids = _sample_ids(ids, max_rows)
+    sample = known.join(F.broadcast(ids), ["doc_id", "lang"]).groupBy("doc_id", "lang", "place").agg(F.min("text").alias("text"))
+    rows = sample.orderBy(F.col("place") % 5 != 0, F.xxhash64("doc_id"), "doc_id").select("lang", "place", _gram_shares(F.col("text")).alias("x")).toPandas()
     languages = sorted(set(rows["lang"]))
     if not languages:
         return LanguageModel([], np.zeros((GRAM_BUCKETS, 1)))
     y = np.array([languages.index(x) for x in rows["lang"]])
     x = [(np.asarray(r["at"], int), np.asarray(r["share"]) * idf[np.asarray(r["at"], int)] * scale) for r in rows["x"]]
-    cut = len(x) // 5
+    cut = int((rows["place"] % 5 == 0).sum())
     weights = fit_ftrl(x[cut:], y[cut:], len(languages))
     logits = np.array([value @ weights[at] for at, value in x[:cut]]).reshape(cut, len(languages))
     return LanguageModel(languages, weights * idf[:, None] * scale, label_tools.temperature(logits, y[:cut]))
