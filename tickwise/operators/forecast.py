@@ -119,7 +119,7 @@ def _choose_model(signals: DataFrame, curated: DataFrame, test_dates: int, ridge
     shrink = 0.0
     early_moments = elastic_net.collect_moments(early, SIGNAL_COLUMNS, "target")
     if early_moments.n > len(SIGNAL_COLUMNS) + 1:
-        change = elastic_net.solve(early_moments, ridge, 0.0).predict(SIGNAL_COLUMNS)
+        change = elastic_net.solve(early_moments, ridge, 0.0, in_label_units=False).predict(SIGNAL_COLUMNS)
         errs = valid.agg(
             *[
                 F.avg(F.pow(F.col("next_close") - F.col("close") * (1 + change * s), 2)).alias(f"s{i}")
@@ -134,7 +134,7 @@ def _choose_model(signals: DataFrame, curated: DataFrame, test_dates: int, ridge
     train_moments = elastic_net.collect_moments(labelled.where(F.col("next_date") < test_start), SIGNAL_COLUMNS, "target")
     if train_moments.n <= len(SIGNAL_COLUMNS) + 1:
         return 0.0, None
-    return shrink, elastic_net.solve(train_moments, ridge, 0.0)
+    return shrink, elastic_net.solve(train_moments, ridge, 0.0, in_label_units=False)
 
 
 # Reference SQL (DuckDB dialect) for the baseline's errors over curated bars.

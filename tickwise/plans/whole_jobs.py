@@ -106,7 +106,7 @@ def price_model_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     a 20-row preview; fit plain least squares on the 70 percent hash split;
     search the six penalised candidates by 3-fold cross-validation; refit the
     winner on all rows and measure MSE, RMSE, R squared, MAE and explained
-    variance on every row.
+    variance on every row. The penalty applies to the standardised problem as it is.
     """
     out_dir = out_dir or new_job_dir(spark, "price_model_job")
     rows = model_job_rows(read_table(spark, base_dir, "daily_bars")).cache()
@@ -118,7 +118,7 @@ def price_model_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
         write_parquet(prepared.select("date_text", "ticker", "close", "label", vector_to_array("features").alias("features")).limit(20), preview_path)
         train = design.where(F.pmod(row_hash("ticker", "date"), F.lit(10)) < 7)
         split_fit = regression.fit_with_effects(train, FORMULA_NUMBERS, ["date_text", "ticker"])
-        cv = regression.cross_validate(spark, rows)
+        cv = regression.cross_validate(spark, rows, in_label_units=False)
         scored = cv.score(rows)
         errors = metrics.regression_metrics(scored, label="close", prediction="prediction")
         summary = errors.select(
