@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import bpe, decontamination, labels, language_id, license_scan, line_dedup, quality, sharding, simhash_dedup, toxicity, vector_search
+from tickwise.llm import (
+    bpe, collocations, decontamination, labels, language_id, license_scan, line_dedup, quality, repetition, sharding,
+    simhash_dedup, toxicity, vector_search,
+)
 from tickwise.sources import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -92,3 +95,15 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, read_table(spark, base_dir, "labels"))
     scored = docs.select("doc_id", labels.held_out(F.col("doc_id")).alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def text_rule_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document the measures of its length and repetition, and whether it keeps within the rules for them."""
+    judged = repetition.judge(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select("doc_id", *[f"measures.{field}" for field in fields])
+
+
+def firmest_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each language the 2,000 phrases of two to four words that hold together most firmly."""
+    return collocations.collocations(read_table(spark, base_dir, "documents").select("doc_id", "text", "lang"))
