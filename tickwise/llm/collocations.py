@@ -1,18 +1,19 @@
 """Phrases whose words keep company: frequent phrases of two to four words, scored by how firmly they hold together.
 
-Frequent phrases are found from a sample of the documents. The phrases frequent there, and with them their
-border (phrases that aren't, though all their parts are), are then counted exactly over all documents. A phrase
-of the border that turns out to be frequent means that longer ones may have been missed. Such phrases join the
-proposal and another pass counts what has become countable, until none is left. So the sample decides how many
-passes there are, never which phrases are found.
-
-Tasks get the proposal as a table of bits by phrase hash, whose size is fixed. A bit that two phrases share can
-only make a task count more than it needs.
+Only phrases whose parts are all frequent can be frequent. The words are counted first. A sample of the documents
+then proposes longer phrases, and one pass over all documents counts these together with their border: phrases that
+aren't proposed though their parts are. A phrase of the border that turns out to be frequent means that longer ones
+were missed. The last pass counts everything that this may concern, which closes the search, and with it the words
+of all phrases found. So the sample decides how much that pass has to do, never which phrases are found.
+
+Up to the last pass, phrases are 64-bit hashes, and what is known of them is a table of bits by hash, whose size is
+fixed. Where two phrases share a hash or a bit, a task only counts more than it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.sharding import placement_key
+from tickwise.llm.text_batches import mixed
 
 LONGEST = 4
 SAMPLED = 8
 FILTER_BITS = 1 << 26
-GROUP_BYTES = 1 << 23
+GROUP_BYTES = 1 << 22
 NO_LANGUAGE = "und"
 
 _BLANK, _BREAK = b" ", b"\n"
@@ -41,10 +43,10 @@ class PhraseFilter:
         self.bits = bits
 
     @classmethod
-    def of(cls, phrases: DataFrame) -> PhraseFilter:
-        """The filter of (lang, phrase). Spark sets the bits; the driver gets FILTER_BITS of them at most."""
-        at = F.xxhash64("lang", "phrase").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1  # bitmaps count from 1
-        parts = phrases.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    def of(cls, hashes: DataFrame) -> PhraseFilter:
+        """The filter of the column hash. Spark sets the bits; the driver gets FILTER_BITS of them at most."""
+        at = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1  # bitmaps count from 1
+        parts = hashes.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
         bits = np.zeros(FILTER_BITS // 8, np.uint8)
         for part, held in parts.collect():
             held = np.frombuffer(held, np.uint8)
@@ -54,106 +56,118 @@ class PhraseFilter:
     def __or__(self, other: PhraseFilter) -> PhraseFilter:
         return PhraseFilter(self.bits | other.bits)
 
-    def holds(self, lang: str, phrases: list[bytes]) -> np.ndarray:
-        seed = xxhash.xxh64_intdigest(lang.encode(), 42)  # as Spark's xxhash64 of two columns
-        at = np.fromiter((xxhash.xxh64_intdigest(p, seed) & (FILTER_BITS - 1) for p in phrases), np.int64, len(phrases))
-        return (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-
-
-def count_phrases(
-    lang: str, texts: list[bytes], longest: int, proposed: PhraseFilter | None, counted: PhraseFilter | None
-) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """For each length in turn the distinct phrases and how often they occur.
-
-    A phrase counts if its parts one word shorter counted and are proposed (None: all are). Phrases that
-    counted under an earlier, smaller proposal are left out.
-    """
-    folded = _BREAK.join(texts).translate(_FOLDED).replace(_BREAK, b" \n ").split(_BLANK)
-    ids = {_BREAK: 0, b"": 1}
-    place = np.fromiter((ids.setdefault(w, len(ids)) for w in folded), np.int64, len(folded))
-    place = place[place != 1]
-    phrases, number = list(ids), place
-    # open: where a phrase of this length begins that counts; old: the same for the earlier proposal.
-    open_, old = place != 0, np.full(len(place), counted is not None) & (place != 0)
-    for length in range(1, longest + 1):
-        starts = np.flatnonzero(open_)
-        if not len(starts):
-            return
-        distinct, first, number_there, count = np.unique(number[starts], return_index=True, return_inverse=True, return_counts=True)
-        if length > 1:
-            prefixes, last = phrases, place[starts[first] + length - 1]
-            phrases = [prefixes[p] + _BLANK + words[w] for p, w in zip(before[starts[first]].tolist(), last.tolist())]
-        else:
-            words = phrases
-            phrases = [words[w] for w in distinct.tolist()]
-        new = ~old[starts[first]]
-        yield [p for p, n in zip(phrases, new.tolist()) if n], count[new]
-        if length == longest:
-            return
-        before = np.full(len(place), -1)
-        before[starts] = number_there
-        held = {name: np.zeros(len(place), bool) for name in ("open", "old")}
-        held["open"][starts] = proposed.holds(lang, phrases)[number_there] if proposed else True
-        if counted:
-            held["old"][starts] = counted.holds(lang, phrases)[number_there] & old[starts]
-        # The next longer phrase from i on has the parts from i and from i + 1 on.
-        open_, old = (np.r_[h[:-1] & h[1:], False] for h in held.values())
-        number = before * (len(phrases) + 1) + np.r_[before[1:], -1]
-
-
-def _counts(docs: DataFrame, longest: int, proposed: PhraseFilter | None = None, counted: PhraseFilter | None = None) -> DataFrame:
-    """(lang, phrase, length, n) over all docs (lang, text), see count_phrases; phrase null: the number of all words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[bytes]] = {}
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        at = hashes & np.uint64(FILTER_BITS - 1)
+        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+class Words:
+    """The words of some texts of one language, one after the other, with a break after each piece of text."""
+
+    def __init__(self, lang: str, texts: list[bytes]) -> None:
+        ids = {_BREAK: 0, b"": 1}
+        tokens = _BREAK.join(texts).translate(_FOLDED).replace(_BREAK, b" \n ").split(_BLANK)
+        place = np.fromiter((ids.setdefault(w, len(ids)) for w in tokens), np.int64, len(tokens))
+        self.place, self.words = place[place != 1], list(ids)
+        seed = xxhash.xxh64_intdigest(lang.encode())
+        self.hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.words), np.uint64, len(ids))[self.place]
+
+    def phrases(
+        self, longest: int, proposed: PhraseFilter | None, counted: PhraseFilter | None = None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: the hash of the phrase from each word on, whether it counts, and whether it didn't before.
+
+        A phrase counts if both its parts one word shorter do and are proposed. counted is the proposal of an earlier
+        pass; what counts now but didn't then is taken as proposed itself.
+        """
+        hashes, counts = self.hashes, self.place != 0
+        before = counts if counted else np.zeros(len(counts), bool)
+        for length in range(1, longest + 1):
+            new = counts & ~before
+            yield length, hashes, counts, new
+            if length == longest:
+                return
+            held = counts & proposed.holds(hashes)
+            if counted:
+                held, before = held | new, before & counted.holds(hashes)
+            # The next longer phrase from a word on has the parts from there and from the word after.
+            counts, before = (np.r_[at[1:] & at[:-1], np.zeros(min(len(at), 1), bool)] for at in (held, before))
+            last = np.r_[self.hashes[length:], np.zeros(min(length, len(hashes)), np.uint64)]
+            hashes = mixed(hashes * np.uint64(0x9E3779B97F4A7C15) + last)
+
+
+def _in_groups(docs: DataFrame, count: Callable[[str, Words], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What count yields for the words of docs (lang, text), taken some megabytes at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[bytes]] = defaultdict(list)
         size = 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for lang, texts in held.items():
-                for length, (phrases, n) in enumerate(count_phrases(lang, texts, longest, proposed, counted), 1):
-                    if length == 1 and not counted:
-                        phrases, n = [*phrases, None], np.r_[n, n.sum()]
-                    columns = [pa.array([lang]).take(pa.array(np.zeros(len(n), np.int64))), pa.array(phrases, pa.binary()).cast(pa.string())]
-                    table = pa.table([*columns, pa.array(np.full(len(n), length, np.int32)), pa.array(n)], ["lang", "phrase", "length", "n"])
-                    yield from table.to_batches(max_chunksize=50_000)
-            held.clear()
-
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.large_binary())):
-                text = text.as_py() or b""
-                held.setdefault(lang, []).append(text)
-                size += len(text)
+                held[lang].append(text.as_py() or b"")
+                size += len(held[lang][-1])
                 if size >= GROUP_BYTES:
-                    yield from flush()
+                    while held:
+                        yield from count(*_next_words(held))
                     size = 0
-        yield from flush()
+        while held:
+            yield from count(*_next_words(held))
+
+    return docs.select("lang", "text").mapInArrow(run, schema)
+
+
+def _next_words(held: dict[str, list[bytes]]) -> tuple[str, Words]:
+    lang, texts = held.popitem()
+    return lang, Words(lang, texts)
+
+
+def _frequent_hashes(docs: DataFrame, lengths: range, least: int, proposed: PhraseFilter | None = None) -> PhraseFilter:
+    """The phrases of these lengths that count (see Words.phrases) and occur at least so often in docs."""
+
+    def count(lang: str, words: Words) -> Iterator[pa.RecordBatch]:
+        for length, hashes, counts, _ in words.phrases(lengths[-1], proposed):
+            if length in lengths:
+                found, n = np.unique(hashes[counts], return_counts=True)
+                yield pa.record_batch([found.view(np.int64), n], ["hash", "n"])
+
+    counted = _in_groups(docs, count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    return PhraseFilter.of(counted.where(F.col("n") >= least))
+
+
+def _phrases(docs: DataFrame, proposed: PhraseFilter, counted: PhraseFilter) -> DataFrame:
+    """(lang, phrase, length, n) of all phrases that are proposed or didn't count before; length 0: the number of words."""
+
+    def count(lang: str, words: Words) -> Iterator[pa.RecordBatch]:
+        def rows(length: int, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
+            columns = [pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
+            return pa.record_batch([*columns, np.full(len(n), length, np.int32), n], ["lang", "phrase", "length", "n"])
+
+        yield rows(0, [b""], np.array([np.count_nonzero(words.place)]))
+        for length, hashes, counts, new in words.phrases(LONGEST, proposed, counted):
+            wanted = np.flatnonzero(counts & (proposed.holds(hashes) | new))
+            _, first, n = np.unique(hashes[wanted], return_index=True, return_counts=True)
+            for at in range(0, len(n), 10_000):
+                starts = wanted[first[at : at + 10_000], None] + np.arange(length)
+                yield rows(length, [_BLANK.join([words.words[w] for w in p]) for p in words.place[starts].tolist()], n[at : at + 10_000])
 
-    rows = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, length int, n bigint")
-    return rows.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
+    found = _in_groups(docs, count, "lang string, phrase string, length int, n bigint")
+    return found.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, sampled: int = SAMPLED) -> DataFrame:
     """(lang, phrase, length, n) of every phrase of up to LONGEST words with at least so many occurrences.
 
-    docs has doc_id, text and lang. A row with a null phrase holds the number of all words of its lang. One
-    document in `sampled`, by the hash of its id, makes the first proposal.
+    docs has doc_id, text and lang. Rows of length 0 hold the number of all words of a lang. One document in
+    `sampled`, by the hash of its id, makes the proposal.
     """
     texts = docs.select("doc_id", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     sample = texts.where(F.pmod(placement_key(F.col("doc_id"), F.col("text")), F.lit(sampled)) == 0)
-    likely = -(-least // (2 * sampled))  # half of what the sample should hold, so that few are missed
-    sample_counts = _counts(sample, LONGEST - 1).where((F.col("n") >= likely) & F.col("phrase").isNotNull())
-    known = sample_counts.select("lang", "phrase").checkpoint()
-    proposed, counted, found = PhraseFilter.of(known), None, None
-    while True:
-        frequent = (F.col("n") >= least) | F.col("phrase").isNull()
-        passed = _counts(texts, LONGEST, proposed, counted).where(frequent).checkpoint()
-        found = found.unionByName(passed) if found else passed
-        missed = passed.where((F.col("length") < LONGEST) & F.col("phrase").isNotNull()).join(known, ["lang", "phrase"], "left_anti")
-        missed = missed.select("lang", "phrase").checkpoint()
-        if missed.isEmpty():
-            return found
-        known = known.union(missed)
-        proposed, counted = proposed | PhraseFilter.of(missed), proposed
+    words = proposed = _frequent_hashes(texts, range(1, 2), least)
+    likely = -(-least // (2 * sampled))  # half of what the sample should hold of such a phrase, so that few are missed
+    for length in range(2, LONGEST):
+        proposed |= _frequent_hashes(sample, range(length, length + 1), likely, proposed)
+    counted = words | _frequent_hashes(texts, range(2, LONGEST + 1), least, proposed)
+    return _phrases(texts, counted, proposed).where((F.col("n") >= least) | (F.col("length") == 0))
 
 
 def _part(first: Column | int, size: Column | int) -> Column:
@@ -171,13 +185,13 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, sampled: int
     """
     found = frequent_phrases(docs, least, sampled).checkpoint()
     exact = "decimal(20,0)"
-    phrases = found.where("phrase is not null and length > 1").select(
+    phrases = found.where("length > 1").select(
         "lang", "phrase", "length", F.col("n").alias("a"), F.split("phrase", " ").alias("words")
     )
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("length") - 1))).select(
         "lang", "phrase", "a", "k", _part(1, F.col("k")).alias("left"), _part(F.col("k") + 1, F.col("length")).alias("right")
     )
-    parts = found.where("phrase is not null").select("lang", "phrase", "n")
+    parts = found.where("length > 0").select("lang", "phrase", "n")
     for side, name in (("left", "l"), ("right", "r")):
         cuts = cuts.join(parts.withColumnsRenamed({"phrase": side, "n": name}), ["lang", side])
     cuts = cuts.withColumn("score", F.expr(f"2000000 * cast(a as {exact}) div (cast(l as {exact}) + cast(r as {exact}))"))
@@ -189,6 +203,6 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, sampled: int
     held = 100 * F.coalesce("longer", F.lit(0)).cast(exact) >= 80 * F.col("a").cast(exact)
     left = weakest.join(longer, ["lang", "phrase"], "left").where(~held)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    totals = found.where("phrase is null").select("lang", "n")
+    totals = found.where("length = 0").select("lang", "n")
     ranked = left.withColumn("rank", place).where(F.col("rank") <= top).join(totals, "lang")
     return ranked.select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

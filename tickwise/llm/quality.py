@@ -82,29 +82,32 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def pooled(text: Column, vectors: np.ndarray) -> Column:
-    """Mean and standard deviation of the word vectors of each text, as array<float>; zeros without words."""
+def _pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+    """Mean and standard deviation of the word vectors of each text, side by side; zeros without words."""
     kinds = word_and_mark_kinds()
+    sums, squares = np.zeros((2, len(texts), DIMENSIONS))
+    words = np.zeros(len(texts))
+    for part, starts, rows in byte_parts(texts):
+        hashes, piece = token_hashes(part, starts, kinds)
+        if not len(hashes):
+            continue
+        found = vectors[_buckets(hashes)]
+        firsts = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
+        row = rows[piece[firsts]]
+        np.add.at(words, row, np.diff(np.r_[firsts, len(piece)]))
+        np.add.at(sums, row, np.add.reduceat(found, firsts, axis=0))
+        np.add.at(squares, row, np.add.reduceat(found * found, firsts, axis=0))
+    count = np.maximum(words, 1)[:, None]
+    mean = sums / count
+    return np.hstack([mean, np.sqrt(np.maximum(squares / count - mean * mean, 0))]).astype(np.float32)
 
-    def pool(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            sums, squares = np.zeros((2, len(texts), DIMENSIONS))
-            words = np.zeros(len(texts))
-            for part, starts, rows in byte_parts(texts):
-                hashes, piece = token_hashes(part, starts, kinds)
-                if not len(hashes):
-                    continue
-                found = vectors[_buckets(hashes)]
-                firsts = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
-                row = rows[piece[firsts]]
-                np.add.at(words, row, np.diff(np.r_[firsts, len(piece)]))
-                np.add.at(sums, row, np.add.reduceat(found, firsts, axis=0))
-                np.add.at(squares, row, np.add.reduceat(found * found, firsts, axis=0))
-            count = np.maximum(words, 1)[:, None]
-            mean = sums / count
-            spread = np.sqrt(np.maximum(squares / count - mean * mean, 0))
-            flat = np.hstack([mean, spread]).astype(np.float32).ravel()
-            yield pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * 2 * DIMENSIONS, pa.int32()), pa.array(flat))
+
+def pooled(text: Column, vectors: np.ndarray) -> Column:
+    """The inputs of the network for each text, as array<float>."""
+
+    def pool(texts: pa.Array) -> pa.Array:
+        ends = pa.array(np.arange(len(texts) + 1) * 2 * DIMENSIONS, pa.int32())
+        return pa.ListArray.from_arrays(ends, pa.array(_pool(texts, vectors).ravel()))
 
     return F.arrow_udf(pool, "array<float>")(text)
 
@@ -164,12 +167,12 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """Probability that a text is of good quality; null and empty texts score like a text without words."""
-        network = self.network
+        vectors, network = self.vectors, self.network
 
-        def score(features: pa.Array) -> pa.Array:
-            return pa.array(network.probability(np.asarray(features.flatten()).reshape(len(features), -1).astype(float)))
+        def score(texts: pa.Array) -> pa.Array:
+            return pa.array(network.probability(_pool(texts, vectors).astype(float)))
 
-        return F.arrow_udf(score, "double")(pooled(text, self.vectors))
+        return F.arrow_udf(score, "double")(text)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityModel:

@@ -58,7 +58,9 @@ def byte_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         yield data[first:last], np.array(starts), np.array(rows)
 
 
-def token_hashes(part: np.ndarray, starts: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def token_hashes(
+    part: np.ndarray, starts: np.ndarray, kinds: np.ndarray, stem: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the tokens of a part, in order, and the piece that holds each.
 
     kinds gives the kind of each of the 256 bytes. A token is a longest run of bytes of one kind other
@@ -73,6 +75,8 @@ def token_hashes(part: np.ndarray, starts: np.ndarray, kinds: np.ndarray) -> tup
     begins, ends = edges[:-1], edges[1:]
     keep = kind[begins] != 0
     begins, ends = begins[keep], ends[keep]
+    if stem:
+        ends = np.minimum(ends, begins + stem)
     sums = np.zeros(len(part) + 1, np.uint64)
     np.cumsum((part.astype(np.uint64) + np.uint64(1)) * _POWERS[: len(part)], out=sums[1:])
     hashes = (sums[ends] - sums[begins]) * _INVERSES[begins]
