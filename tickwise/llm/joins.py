@@ -1,4 +1,4 @@
-"""Joins that broadcast a side only after its rows were counted."""
+"""Joins that broadcast a side only after it was measured, and that no column name of the caller can disturb."""
 
 from __future__ import annotations
 
@@ -6,14 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
+ROW_VALUES = 4
 
 
-def sized(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The side of a join, to be broadcast if it has at most max_rows rows; else Spark shuffles both sides.
+def sized(side: DataFrame, values: Column | None = None) -> DataFrame:
+    """The side of a join, to be broadcast if it has at most BROADCAST_ROWS rows; else Spark shuffles both sides.
 
-    For sides of a few short columns that are already stored, as it is counted first.
+    For sides of about ROW_VALUES short columns that are already stored, as it is measured first. values is how many
+    values a row holds in arrays; they count as further rows, ROW_VALUES for one.
     """
-    return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side
+    if values is None:
+        size = side.limit(BROADCAST_ROWS + 1).count()
+    else:
+        size = side.agg(F.coalesce(F.sum(1 + values / ROW_VALUES), F.lit(0.0))).first()[0]
+    return F.broadcast(side) if size <= BROADCAST_ROWS else side
+
+
+def packed(rows: DataFrame) -> DataFrame:
+    """The rows as one struct column named row, so that other columns may have any name."""
+    return rows.select(F.struct("*").alias("row"))
 
 
 def text_key(text: Column) -> Column:
