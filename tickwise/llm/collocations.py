@@ -13,7 +13,7 @@ fixed. Where two phrases share a hash or a bit, a task only counts more than it
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ LONGEST = 4
 SAMPLED = 8
 FILTER_BITS = 1 << 26
 GROUP_BYTES = 1 << 22
+HELD_PHRASES = 1 << 22
 NO_LANGUAGE = "und"
 
 _BLANK, _BREAK = b" ", b"\n"
@@ -96,24 +97,20 @@ class Words:
             hashes = mixed(hashes * np.uint64(0x9E3779B97F4A7C15) + last)
 
 
-def _in_groups(docs: DataFrame, count: Callable[[str, Words], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """What count yields for the words of docs (lang, text), taken some megabytes at a time."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[bytes]] = defaultdict(list)
-        size = 0
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.large_binary())):
-                held[lang].append(text.as_py() or b"")
-                size += len(held[lang][-1])
-                if size >= GROUP_BYTES:
-                    while held:
-                        yield from count(*_next_words(held))
-                    size = 0
-        while held:
-            yield from count(*_next_words(held))
-
-    return docs.select("lang", "text").mapInArrow(run, schema)
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
+    """The texts of the batches (lang, text) by language, some megabytes at a time."""
+    held: dict[str, list[bytes]] = defaultdict(list)
+    size = 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.large_binary())):
+            held[lang].append(text.as_py() or b"")
+            size += len(held[lang][-1])
+            if size >= GROUP_BYTES:
+                while held:
+                    yield _next_words(held)
+                size = 0
+    while held:
+        yield _next_words(held)
 
 
 def _next_words(held: dict[str, list[bytes]]) -> tuple[str, Words]:
@@ -121,36 +118,86 @@ def _next_words(held: dict[str, list[bytes]]) -> tuple[str, Words]:
     return lang, Words(lang, texts)
 
 
+def _added(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of several tables of (keys, numbers), in order of the key."""
+    keys, n = (np.concatenate(column) for column in zip(*counts))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[first], np.add.reduceat(n[order], first) if len(keys) else n
+
+
 def _frequent_hashes(docs: DataFrame, lengths: range, least: int, proposed: PhraseFilter | None = None) -> PhraseFilter:
-    """The phrases of these lengths that count (see Words.phrases) and occur at least so often in docs."""
+    """The phrases of these lengths that count (see Words.phrases) and occur at least so often in docs.
 
-    def count(lang: str, words: Words) -> Iterator[pa.RecordBatch]:
-        for length, hashes, counts, _ in words.phrases(lengths[-1], proposed):
-            if length in lengths:
-                found, n = np.unique(hashes[counts], return_counts=True)
-                yield pa.record_batch([found.view(np.int64), n], ["hash", "n"])
+    Most phrases are rare, so their counts are many. They travel packed by bucket, the lowest bits of the hash; the
+    next 32 bits tell apart the phrases of a bucket. Buckets grow in number with the partitions of docs, not in size.
+    """
+    bits = (4 * docs.rdd.getNumPartitions()).bit_length()
+    buckets = np.uint64((1 << bits) - 1)
+
+    def packed(counts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, n = _added(counts)
+        ends = np.searchsorted(keys >> np.uint64(32), np.arange(int(buckets) + 2, dtype=np.uint64)).astype(np.int32) * 4
+        columns = [pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(x.astype("<u4"))]) for x in (keys, n)]
+        return pa.record_batch([np.arange(len(ends) - 1, dtype=np.int32), *columns], ["bucket", "hashes", "n"]).filter(pa.array(np.diff(ends) > 0))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for _, words in _groups(batches):
+            for length, hashes, counts, _ in words.phrases(lengths[-1], proposed):
+                if length in lengths:
+                    hashes = hashes[counts]
+                    keys = (hashes & buckets) << np.uint64(32) | hashes >> np.uint64(bits) & np.uint64(0xFFFFFFFF)
+                    held.append(np.unique(keys, return_counts=True))
+            if sum(len(keys) for keys, _ in held) > HELD_PHRASES:
+                held = [_added(held)]
+                if len(held[0][0]) > HELD_PHRASES // 2:
+                    yield packed(held)
+                    held = []
+        if held:
+            yield packed(held)
+
+    def frequent(bucket: int, counts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, n = _added(counts)
+        return pa.record_batch([(hashes[n >= least].astype(np.int64) << bits) + bucket], ["hash"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, []
+        for batch in batches:
+            for bucket, *packs in zip(batch["bucket"].to_pylist(), batch["hashes"], batch["n"]):
+                if bucket != now and held:
+                    yield frequent(now, held)
+                    held = []
+                now = bucket
+                hashes, n = (np.frombuffer(x.as_buffer(), "<u4") for x in packs)
+                held.append((hashes.copy(), n.astype(np.int64)))
+        if held:
+            yield frequent(now, held)
 
-    counted = _in_groups(docs, count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    return PhraseFilter.of(counted.where(F.col("n") >= least))
+    counted = docs.select("lang", "text").mapInArrow(count, "bucket int, hashes binary, n binary")
+    return PhraseFilter.of(counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(total, "hash bigint"))
 
 
 def _phrases(docs: DataFrame, proposed: PhraseFilter, counted: PhraseFilter) -> DataFrame:
     """(lang, phrase, length, n) of all phrases that are proposed or didn't count before; length 0: the number of words."""
 
-    def count(lang: str, words: Words) -> Iterator[pa.RecordBatch]:
-        def rows(length: int, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
-            columns = [pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
-            return pa.record_batch([*columns, np.full(len(n), length, np.int32), n], ["lang", "phrase", "length", "n"])
-
-        yield rows(0, [b""], np.array([np.count_nonzero(words.place)]))
-        for length, hashes, counts, new in words.phrases(LONGEST, proposed, counted):
-            wanted = np.flatnonzero(counts & (proposed.holds(hashes) | new))
-            _, first, n = np.unique(hashes[wanted], return_index=True, return_counts=True)
-            for at in range(0, len(n), 10_000):
-                starts = wanted[first[at : at + 10_000], None] + np.arange(length)
-                yield rows(length, [_BLANK.join([words.words[w] for w in p]) for p in words.place[starts].tolist()], n[at : at + 10_000])
-
-    found = _in_groups(docs, count, "lang string, phrase string, length int, n bigint")
+    def rows(lang: str, length: int, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
+        return pa.record_batch([*columns, np.full(len(n), length, np.int32), n], ["lang", "phrase", "length", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _groups(batches):
+            yield rows(lang, 0, [b""], np.array([np.count_nonzero(words.place)]))
+            for length, hashes, counts, new in words.phrases(LONGEST, proposed, counted):
+                wanted = np.flatnonzero(counts & (proposed.holds(hashes) | new))
+                _, first, n = np.unique(hashes[wanted], return_index=True, return_counts=True)
+                for at in range(0, len(n), 10_000):
+                    starts = wanted[first[at : at + 10_000], None] + np.arange(length)
+                    phrases = [_BLANK.join([words.words[w] for w in p]) for p in words.place[starts].tolist()]
+                    yield rows(lang, length, phrases, n[at : at + 10_000])
+
+    found = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, length int, n bigint")
     return found.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
 
 
