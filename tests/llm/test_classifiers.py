@@ -84,6 +84,10 @@ def test_toxicity_needs_insult_and_group_together(spark):
     assert df.select(toxicity.score(F.col("text"), none)).count() == 1506
 
 
+def test_fractions_and_circled_digits_are_no_letters():
+    assert not language_id._LETTER.search("½ ② 3 _") and language_id._LETTER.search("½ ß")
+
+
 def test_languages(spark):
     source, docs = random.Random(3), []
     kinds = {"aa": ["ba", "do", "ki"], "bb": ["sch", "ung", "ter"], "cc": ["é", "eau", "tion"]}

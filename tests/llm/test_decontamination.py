@@ -55,3 +55,9 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r)[2:] for r in decontamination.contamination(docs, items).collect()] == [(3, 0, [])]
     assert decontamination.contamination(docs.limit(0), items).count() == 0
+
+
+def test_columns_of_any_name_survive(spark):
+    docs = spark.createDataFrame([(1, "one two three", "x", 1), (2, "four", "x", 2)], "doc_id long, text string, _id string, _key int")
+    items = spark.createDataFrame([("i", "two three")], "item_id string, text string")
+    assert [tuple(r) for r in decontamination.drop_contaminated(docs, items).collect()] == [(2, "four", "x", 2)]

@@ -100,3 +100,8 @@ def test_unrelated_texts_stay_whatever_their_ids(spark):
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[4]), (9, texts[5])]
     kept = dedup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
+
+
+def test_columns_of_any_name_survive(spark):
+    docs = spark.createDataFrame([(1, "a b c d e", "x", 1, "y"), (2, "a b c d e", "x", 2, "y")], "doc_id long, text string, _id string, key int, text_key string")
+    assert [tuple(r) for r in dedup.keep_one_of_each(docs).collect()] == [(1, "a b c d e", "x", 1, "y")]

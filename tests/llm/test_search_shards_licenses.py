@@ -32,6 +32,15 @@ def test_top_products_equal_brute_force(spark, spread, monkeypatch):
     assert sorted(tuple(r) for r in found.collect()) == best_by_hand(rows, 20)
 
 
+def test_rows_stored_twice_count_twice(spark):
+    source = random.Random(5)
+    rows = [(i, [source.randrange(-9, 10) for _ in range(8)]) for i in range(60)]
+    once = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(2, "vec_id").checkpoint()
+    twice = once.union(once)
+    found = vector_search.top_inner_products(twice.where("vec_id % 20 = 0"), twice, 6)
+    assert sorted(tuple(r) for r in found.collect()) == best_by_hand(rows + rows, 6)
+
+
 def test_few_rows_and_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [0.5, -0.51]), (1, [1.0, 0.0]), (20, None), (2, [None, 1.0]), (3, [nan, 1.0]), (4, [inf, 0.0]), (5, [-1.0, 0.0])]

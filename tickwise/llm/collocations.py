@@ -27,8 +27,8 @@ from tickwise.llm.text_batches import mixed
 LONGEST = 4
 SAMPLED = 8
 FILTER_BITS = 1 << 26
-GROUP_BYTES = 1 << 22
-HELD_PHRASES = 1 << 22
+GROUP_BYTES = 1 << 21
+HELD_PHRASES = 1 << 21
 NO_LANGUAGE = "und"
 
 _BLANK, _BREAK = b" ", b"\n"

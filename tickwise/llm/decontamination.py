@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.joins import sized, text_key
+from tickwise.llm.joins import packed, sized, text_key
 
 SPAN = 10
 GRAM = 5
@@ -124,6 +124,5 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no window of any item, with the columns of docs."""
     hit = contamination(docs, items).where("n_hit > 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct().checkpoint()
-    return docs.join(
-        sized(hit), F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("text")) == F.col("_key")), "left_anti"
-    )
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("row.text")) == F.col("_key"))
+    return packed(docs).join(sized(hit), same, "left_anti").select("row.*")

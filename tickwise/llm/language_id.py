@@ -8,12 +8,12 @@ temperature fitted on unseen rows calibrates the probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ ORDERS = (1, 2, 3)
 PART_CHARS = 1 << 16
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _gram_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
-from tickwise.llm.joins import sized, text_key
+from tickwise.llm.joins import packed, sized, text_key
 
 HASH_SEED = 42
 BLOCK = 1024
@@ -63,7 +63,8 @@ def near_matrix(fingerprints: np.ndarray, radius: int) -> np.ndarray:
     width = radius.bit_length()
     start = (1 << width) - radius - 1
     counters = [np.full((size, planes.shape[1]), ~np.uint64(0) if start >> k & 1 else np.uint64(0)) for k in range(width)]
-    far = np.zeros((size, planes.shape[1]), np.uint64)
+    # A row's own bit and the padding count as far, or no row could ever be closed.
+    far = np.packbits(np.pad(np.eye(size, dtype=bool), ((0, 0), (0, -size % 64)), constant_values=True), axis=1, bitorder="little").view(np.uint64)
     for bit in range(64):
         carry = planes[bit] ^ flips[rows, bit, None]
         for counter in counters:
@@ -76,6 +77,7 @@ def near_matrix(fingerprints: np.ndarray, radius: int) -> np.ndarray:
             if not open_rows.all():
                 rows, far, counters = rows[open_rows], far[open_rows], [c[open_rows] for c in counters]
     near[rows] = np.unpackbits((~far).view(np.uint8), axis=1, bitorder="little")[:, :size]
+    np.fill_diagonal(near, True)
     return near
 
 
@@ -164,8 +166,6 @@ def keep_one_of_each(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFr
     """
     groups = near_duplicates(docs, words, radius)
     kept = groups.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*").checkpoint()
-    kept = sized(kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key")))
-    found = docs.withColumn("_key", text_key(F.col("text"))).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_key") == F.col("_kept_key")), "left_semi"
-    )
-    return found.dropDuplicates(["doc_id", "_key"]).select(*docs.columns)
+    marked = packed(docs).withColumns({"id": F.col("row.doc_id"), "key": text_key(F.col("row.text"))})
+    found = marked.join(sized(kept), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left_semi")
+    return found.dropDuplicates(["id", "key"]).select("row.*")

@@ -68,7 +68,8 @@ def best_of_block(query: np.ndarray, columns: np.ndarray, low: np.ndarray, high:
     size = columns.shape[1]
     seed = query @ columns[:, : min(size, 8 * k)]
     floor = np.partition(seed, -k)[-k] if len(seed) >= k else np.iinfo(np.int64).min
-    essential = int(np.searchsorted(-rest, -max(0.5 * rest[0], 1), side="left")) if len(order) else 0
+    # What the terms after the essential ones add can't reach the score to beat by itself.
+    essential = min(int(np.searchsorted(-rest, -float(floor), side="right")), len(order))
     terms = order[:essential]
     scores = query[terms] @ columns[terms]
     rows = np.flatnonzero(scores + rest[essential] >= floor)
@@ -93,7 +94,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> D
     Scores must fit into 63 bits.
     """
     whole = lambda df: df.select("vec_id", "vector").where("vec_id is not null and vector is not null")
-    left = _blocks(whole(queries), QUERY_BLOCK, "query").withColumn("block", F.xxhash64("query_ids", "query_data")).checkpoint()
+    left = _blocks(whole(queries), QUERY_BLOCK, "query").withColumn("block", F.monotonically_increasing_id()).checkpoint()
     right = _blocks(whole(vectors), BLOCK, "vector").checkpoint()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
