@@ -53,6 +53,8 @@ def test_column_functions(spark, library):
     assert [r["token_ids"] for r in rows] == [library.encode_ordinary(t or "") for t in texts]
     assert [bytes(r["back"]) for r in rows] == [(t or "").encode() for t in texts]
     assert bpe.tokenize(docs.limit(0), tokenizer).count() == 0
+    both = docs.orderBy("doc_id").select(tokenizer.round_trip(F.col("text")).alias("both")).select("both.*").collect()
+    assert [(r["ids"], r["decoded"]) for r in both] == [(r["token_ids"], r["back"]) for r in rows]
 
 
 def test_packed_ids(spark, library):

@@ -183,12 +183,7 @@ class Tokenizer:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(rank_file.value, pattern)
             for texts in _small_batches(batches):
-                ids = [codec.encode(x.as_py() or "") for x in texts]
-                if packed:
-                    yield pa.array(ids, pa.binary())
-                else:
-                    ends = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
-                    yield pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                yield _id_column([codec.encode(x.as_py() or "") for x in texts], packed)
 
         return F.arrow_udf(encode, "binary" if packed else "array<int>")(text)
 
@@ -203,6 +198,29 @@ class Tokenizer:
 
         return F.arrow_udf(decode, "binary")(ids)
 
+    def round_trip(self, text: Column, packed: bool = False) -> Column:
+        """A struct of ids, as encode gives them, and decoded, the bytes decoded from these ids.
+
+        One Python worker does both, where encode and decode would take two for each task.
+        """
+        rank_file, pattern = self.rank_file, self.pattern
+
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _codec(rank_file.value, pattern)
+            for texts in _small_batches(batches):
+                ids = [codec.encode(x.as_py() or "") for x in texts]
+                decoded = pa.array([codec.decode(np.frombuffer(x, "<i4").tolist()) for x in ids], pa.binary())
+                yield pa.StructArray.from_arrays([_id_column(ids, packed), decoded], ["ids", "decoded"])
+
+        return F.arrow_udf(both, f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: binary>")(text)
+
+
+def _id_column(ids: list[bytes], packed: bool) -> pa.Array:
+    if packed:
+        return pa.array(ids, pa.binary())
+    ends = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
 
 def _small_batches(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
     """The same rows, fewer at a time, so that a worker holds the results of few texts."""

@@ -27,10 +27,10 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document the number of tokens and digests of its packed token ids and of the bytes decoded from them."""
     tokenizer = default_tokenizer(spark)
     docs = read_table(spark, base_dir, "documents")
-    ids = F.col("ids")
-    return docs.select("doc_id", tokenizer.encode(F.col("text"), packed=True).alias("ids")).select(
+    ids = F.col("tokens.ids")
+    return docs.select("doc_id", tokenizer.round_trip(F.col("text"), packed=True).alias("tokens")).select(
         "doc_id", (F.octet_length(ids) / 4).cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
