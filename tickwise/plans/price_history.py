@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import price_history
+from tickwise.operators import comovement, momentum, price_history
 from tickwise.operators.bars import curated_bars
 from tickwise.plans.clean_bars import write_curated_bars
 from tickwise.session import new_job_dir
@@ -49,3 +49,15 @@ def sector_return_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly correlation between the daily returns of every two listed sectors."""
     curated = curated_bars(read_table(spark, base_dir, "daily_bars"))
     return price_history.sector_return_correlation(curated, read_table(spark, base_dir, "listings"))
+
+
+def most_correlated_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each ticker the five others whose daily returns follow its own most closely."""
+    return comovement.most_correlated(curated_bars(read_table(spark, base_dir, "daily_bars")))
+
+
+def momentum_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store what each month's portfolio could choose from and holds, and return its record by month."""
+    path = new_job_dir(spark, "momentum_holdings")
+    momentum.monthly_scores(_adjusted(spark, base_dir)).write.parquet(path)
+    return momentum.momentum_backtest(spark.read.parquet(path))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import trades
+from tickwise.operators import trade_runs, trades
 from tickwise.operators.bars import curated_bars
 from tickwise.sources import read_table
 
@@ -78,3 +78,13 @@ def bar_trade_vwap_gap(spark: SparkSession, base_dir: str) -> DataFrame:
 def realised_volatility_from_trades(spark: SparkSession, base_dir: str) -> DataFrame:
     """Realised volatility of five-minute last-price changes per ticker and date."""
     return trades.realised_volatility(_prints(spark, base_dir))
+
+
+def trading_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of at least ten prints of a ticker without a pause of more than a minute."""
+    return trade_runs.trading_bursts(_prints(spark, base_dir))
+
+
+def volume_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price bars that each hold the same number of a ticker's shares, about ten a day."""
+    return trade_runs.volume_bars(_prints(spark, base_dir))
