@@ -123,3 +123,29 @@ def test_document_frequencies_count_each_text_once(spark):
     idf = language_id.inverse_frequencies(spark.createDataFrame([(t,) for t in texts], "text string"))
     (_, bucket, _), = language_id._gram_parts(pa.array(["a"]))
     assert np.isclose(idf[bucket[0]], np.log(7 / 4))
+
+
+def test_toxicity_logits_equal_the_sum_over_all_pairs():
+    random = np.random.default_rng(3)
+    model = toxicity.FactorizationMachine(np.arange(6), 0.5, random.normal(size=6), random.normal(size=(6, 4)))
+    sets = [[0, 2, 5], [], [1], [0, 1, 2, 3, 4, 5]]
+    logits = model.logits(np.concatenate(sets).astype(int), np.r_[0, np.cumsum([len(s) for s in sets])])
+    for found, terms in zip(logits, sets):
+        pairs = sum(model.factors[a] @ model.factors[b] for a in terms for b in terms if a < b)
+        assert abs(found - (0.5 + model.weights[terms].sum() + pairs)) < 1e-9
+
+
+def test_toxicity_terms_count_word_beginnings(spark):
+    # invented words: three forms of one insult, one harmless word
+    rows = [(0, "Blorkhead tree"), (1, "blorkheads BLORKHEADED, tree"), (2, "x " * 700_000 + "blorkhead"), (3, None), (4, "")]
+    found = {
+        r[0]: set(r[1])
+        for r in spark.createDataFrame(rows, "id int, text string").select("id", toxicity.hashed_terms(F.col("text"))).collect()
+    }
+    assert found[3] == found[4] == set()
+    assert len(found[0]) == 4 and len(found[1]) == 6  # words and beginnings; one beginning counts as repeated
+    once = {t for t in found[0] & found[1] if t & 3 == 1}
+    assert len(once) == 2 and len(once & found[2]) == 1
+    known = np.array(sorted(once), np.int64)
+    positions = spark.createDataFrame(rows, "id int, text string").select(toxicity.hashed_terms(F.col("text"), known)).collect()
+    assert [len(r[0]) for r in positions] == [2, 2, 1, 0, 0]
