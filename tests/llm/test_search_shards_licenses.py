@@ -84,3 +84,50 @@ def test_license_notices(spark):
     }
     assert found[0]["line"] == 1 and found[9]["added"] == ["permissive"]
     assert license_scan.find_licenses(docs.limit(0)).count() == 0
+
+
+WRAPPED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+}
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+def test_wrapped_notices(mark):
+    matcher = license_scan.LicenseMatcher(license_scan.TEMPLATES)
+    for name, notice in WRAPPED.items():
+        text = "\n".join(mark + line for line in ["A tool for trees.", "", *notice.split("\n"), "", "More on trees."])
+        assert [n.license for n in matcher.notices(text, 0.85)] == [name]
+    text = "\n".join(mark + line for notice in WRAPPED.values() for line in [*notice.split("\n"), ""])
+    assert [n.license for n in matcher.notices(text, 0.85)] == list(WRAPPED)
+
+
+def test_every_notice_of_a_block_is_found():
+    matcher = license_scan.LicenseMatcher(license_scan.TEMPLATES)
+
+    def names(text):
+        return [n.license for n in matcher.notices(text, 0.85)]
+
+    assert names("Licensed under the MIT License or the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
+    assert names("Released under the MIT License. Licensed under CC BY 4.0.") == ["MIT", "CC-BY-4.0"]
+    assert names("Released under the MIT License. " * 500) == ["MIT"] * 500
+    assert names("A license is needed to drive. The MIT has a copyright office.") == []
+
+
+def test_repeated_rows_and_null_ids_keep_their_notices(spark):
+    docs = spark.createDataFrame([(None, "\nLicensed under CC BY 4.0."), (1, "Licensed under CC BY 4.0."), (1, "Licensed under CC BY 4.0.")], "doc_id long, text string")
+    found = license_scan.find_licenses(docs).select("doc_id", "line", "license").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 0, "CC-BY-4.0"), (1, 0, "CC-BY-4.0"), (None, 1, "CC-BY-4.0")]
