@@ -195,6 +195,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) ->
     """
     sample = label_tools.training_texts(docs, labels, "toxic", max_rows).checkpoint()
     terms, odds = telling_terms(sample)
-    rows = sample.select(hashed_terms(F.col("text"), terms).alias("terms"), "label").orderBy("label", F.xxhash64("terms")).toPandas()
+    found = sample.select(hashed_terms(F.col("text"), terms).alias("terms"), "label", F.xxhash64("text").alias("place"))
+    rows = found.orderBy("label", "place").toPandas()  # the same order in every run
     sets = [np.asarray(positions, np.int64) for positions in rows["terms"]]
     return fit_machine(terms, odds, sets, rows["label"].to_numpy(float))
