@@ -49,3 +49,14 @@ def test_bursts_and_bars_by_hand(spark):
     bars = trade_runs.volume_bars(prints, bars_per_day=2).orderBy("bar").collect()  # 35 shares on two dates: 9 a bar
     assert [(r["bar"], r["open"], r["close"], r["volume"]) for r in bars] == [(1, 10, 12, 9), (2, 13, 15, 9), (3, 16, 18, 9), (4, 19, 50, 8)]
     assert bars[3]["vwap"] == pytest.approx((3 * 19 + 5 * 50) / 8)
+
+
+def test_more_prints_are_dealt_to_more_tasks(spark, monkeypatch):
+    """A burst over the turn of an hour counts once, with each hour in a task of its own or not."""
+    monkeypatch.setattr(trade_runs, "TASK_PRINTS", 10, raising=False)
+    start = datetime.datetime(2024, 1, 2, 9, 55)
+    rows = [(2 * i + (t == "B"), t, start + datetime.timedelta(seconds=50 * i), 10.0 + i, 5) for i in range(40) for t in "AB"]
+    prints = spark.createDataFrame(rows, "trade_id long, ticker string, trade_ts timestamp_ntz, price double, size long")
+    assert trade_runs._traded(prints).rdd.getNumPartitions() == 9
+    found = sorted(map(tuple, trade_runs.trading_bursts(prints).collect()))
+    assert found == [(t, start, start + datetime.timedelta(seconds=1950), 40, 200, pytest.approx(3.9)) for t in "AB"]

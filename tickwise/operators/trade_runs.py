@@ -12,37 +12,51 @@ from pyspark.sql import functions as F
 from tickwise.operators.trades import distinct_prints
 
 BARS_PER_DAY = 10
+TASK_PRINTS = 200_000
 
 
 def _traded(prints: DataFrame) -> DataFrame:
-    """Distinct prints with a price and shares, with the hour they fall in."""
-    known = distinct_prints(prints, ["trade_id", "ticker", "trade_ts", "price", "size"])
-    return known.where("price IS NOT NULL AND NOT isnan(price) AND size > 0").withColumn("hour", F.date_trunc("hour", "trade_ts"))
+    """Distinct prints with a price and shares, with the hour they fall in.
+
+    Copies of a print share its hour, so all further work on an hour happens where its prints are dealt. More prints
+    are dealt to more tasks.
+    """
+    hours = prints.withColumn("hour", F.date_trunc("hour", "trade_ts")).where("price IS NOT NULL AND NOT isnan(price) AND size > 0")
+    dealt = hours.select("trade_id", "ticker", "trade_ts", "price", "size", "hour").repartition(prints.count() // TASK_PRINTS + 1, "ticker", "hour")
+    return distinct_prints(dealt, dealt.columns)
 
 
 def _runs(rows: DataFrame, by: list[str], order: list[str], start: str, end: str, pause_seconds: int) -> DataFrame:
-    """The rows with the number of their run within the columns `by`: a new one begins after a longer pause."""
+    """The rows with the number of their run within the columns `by`, and whether they begin and end it.
+
+    A new run begins after a longer pause.
+    """
     ordered = Window.partitionBy(*by).orderBy(*order)
-    begins = F.lag(end).over(ordered) + F.expr(f"INTERVAL {pause_seconds} SECONDS") < F.col(start)
-    return rows.withColumn("begins", F.coalesce(begins, F.lit(False)).cast("int")).withColumn("run", F.sum("begins").over(ordered))
+    pause = F.expr(f"INTERVAL {pause_seconds} SECONDS")
+    begins = F.coalesce(F.lag(end).over(ordered) + pause < F.col(start), F.lit(True))
+    ends = F.coalesce(F.col(end) + pause < F.lead(start).over(ordered), F.lit(True))
+    return rows.withColumns({"begins": begins, "ends": ends}).withColumn("run", F.sum(F.col("begins").cast("int")).over(ordered))
 
 
 def trading_bursts(prints: DataFrame, pause_seconds: int = 60, least: int = 10) -> DataFrame:
     """Runs of at least so many prints of a ticker without a longer pause between two of them.
 
-    price_change compares the last print with the first; it is null if the first costs nothing.
+    price_change compares the last print with the first; it is null if the first costs nothing. Only runs near the
+    beginning or end of an hour can go on in another; the rest are complete within theirs.
     """
-    place = F.struct("trade_ts", "trade_id")
-    parts = _runs(_traded(prints), ["ticker", "hour"], ["trade_ts", "trade_id"], "trade_ts", "trade_ts", pause_seconds)
-    parts = parts.groupBy("ticker", "hour", "run").agg(
-        F.min("trade_ts").alias("start_ts"), F.max("trade_ts").alias("end_ts"), F.count(F.lit(1)).alias("print_count"),
-        F.sum("size").alias("volume"), F.min_by("price", place).alias("first"), F.max_by("price", place).alias("last"),
-    ).drop("run")
-    bursts = _runs(parts, ["ticker"], ["start_ts"], "start_ts", "end_ts", pause_seconds).groupBy("ticker", "run").agg(
-        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("print_count").alias("print_count"),
-        F.sum("volume").alias("volume"), (F.try_divide(F.max_by("last", "start_ts"), F.min_by("first", "start_ts")) - 1).alias("price_change"),
+    first, last = F.max(F.when(F.col("begins"), F.col("first"))).alias("first"), F.max(F.when(F.col("ends"), F.col("last"))).alias("last")
+    whole = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("print_count").alias("print_count"),
+             F.sum("volume").alias("volume"), first, last]
+    single = _runs(_traded(prints), ["ticker", "hour"], ["trade_ts", "trade_id"], "trade_ts", "trade_ts", pause_seconds).select(
+        "ticker", "hour", "run", "begins", "ends", F.col("trade_ts").alias("start_ts"), F.col("trade_ts").alias("end_ts"),
+        F.lit(1).alias("print_count"), F.col("size").alias("volume"), F.col("price").alias("first"), F.col("price").alias("last"),
     )
-    return bursts.where(F.col("print_count") >= least).drop("run")
+    pause = F.expr(f"INTERVAL {pause_seconds} SECONDS")
+    near = (F.col("start_ts") <= F.col("hour") + pause) | (F.col("end_ts") + pause >= F.col("hour") + F.expr("INTERVAL 1 HOUR"))
+    parts = single.groupBy("ticker", "hour", "run").agg(*whole).where(near | (F.col("print_count") >= least)).drop("hour", "run")
+    bursts = _runs(parts, ["ticker"], ["start_ts"], "start_ts", "end_ts", pause_seconds).groupBy("ticker", "run").agg(*whole)
+    bursts = bursts.withColumn("price_change", F.try_divide("last", "first") - 1).where(F.col("print_count") >= least)
+    return bursts.drop("run", "first", "last")
 
 
 def volume_bars(prints: DataFrame, bars_per_day: int = BARS_PER_DAY) -> DataFrame:
