@@ -93,6 +93,16 @@ def test_lines_of_a_large_band_are_all_linked_to_their_like(spark, monkeypatch):
     assert len(similar) >= 70 and {tuple(r) for r in line_dedup.similar_lines(lines, 0.8).collect()} == similar
 
 
+def test_rows_of_bands_hold_numbers_only(spark):
+    """Similar lines meet in dozens of bands, so whatever a row of a band holds is stored dozens of times a line."""
+    source = random.Random(6)
+    line = prose(source, 40)
+    texts = [" ".join([*line[:i], "changed", *line[i + 1 :]]) for i in range(0, 36, 6)]
+    members = line_dedup._members(line_dedup.distinct_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert members.count() > 10 * len(texts)
+    assert {kind for _, kind in members.dtypes} <= {"bigint", "int"}
+
+
 def test_columns_of_any_name_survive(spark):
     names = ["_id", "_key", "key", "gone", "lines", "row", "place", "at", "hash"]
     docs = spark.createDataFrame([(1, "a\nb", *names), (2, "b", *names)], ["doc_id", "text", *names])
