@@ -103,6 +103,14 @@ def test_rows_of_bands_hold_numbers_only(spark):
     assert {kind for _, kind in members.dtypes} <= {"bigint", "int"}
 
 
+def test_a_line_has_no_more_bands_than_hashes_in_its_signature(spark):
+    """Every band of every line is a row to shuffle."""
+    line = prose(random.Random(7), 60)
+    docs = spark.createDataFrame([(i, " ".join([*line, str(i)])) for i in range(5)], "doc_id long, text string")
+    counts = [r["count"] for r in line_dedup._members(line_dedup.distinct_lines(docs)).groupBy("line_id").count().collect()]
+    assert len(counts) == 5 and max(counts) < line_dedup.SIGNATURE
+
+
 def test_columns_of_any_name_survive(spark):
     names = ["_id", "_key", "key", "gone", "lines", "row", "place", "at", "hash"]
     docs = spark.createDataFrame([(1, "a\nb", *names), (2, "b", *names)], ["doc_id", "text", *names])
