@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,20 @@ def test_collocations_are_exact_whatever_the_sample_proposes(spark, sampled):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_counted_phrases_are_summed_and_take_few_bytes_to_shuffle():
+    """Nearly every task has each frequent phrase, so what a phrase takes is stored once a task."""
+    phrases = [b"", *(b"words that keep %d" % i for i in range(5000))]
+    tables = [
+        pa.table({"bucket": pa.array([i % 2 for i in range(5001)], pa.int32()), "lang": [lang] * 5001, "phrase": pa.array(phrases, pa.binary()), "n": range(5001)})
+        for lang in ("en", "d\ne", "en")
+    ]
+    packed = collocations._packed_phrases(tables)
+    found = [r for row in packed.to_pylist() for r in collocations._unpacked_phrases(*row.values()).to_pylist()]
+    expected = {(i % 2, lang, phrase): i * times for lang, times in (("en", 2), ("d\ne", 1)) for i, phrase in enumerate(phrases)}
+    assert len(found) == len(expected) and {(r["bucket"], r["lang"], r["phrase"]): r["n"] for r in found} == expected
+    assert packed.num_rows == 2 and packed.nbytes < 8 * len(expected)
+
+
 @pytest.mark.parametrize("largest,width", [(1, 0), (5, 3), (256, 64), (10**6, 200), (2**30, 7)])
 def test_products_by_residues_are_exact(largest, width):
     source = np.random.default_rng(2)

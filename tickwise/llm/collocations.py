@@ -192,26 +192,92 @@ def _frequent_hashes(docs: DataFrame, lengths: range, least: int, proposed: Phra
     return PhraseFilter.of(counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(total, "hash bigint"))
 
 
+def _summed(counts: list[pa.Table]) -> pa.Table:
+    """The tables (bucket, lang, phrase, n) as one, with a row for each phrase."""
+    keys = ["bucket", "lang", "phrase"]
+    found = pa.concat_tables(counts).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+    return found.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+
+
+def _packed_phrases(counts: list[pa.Table]) -> pa.RecordBatch:
+    """A row for each bucket: its phrases in order, compressed, as neighbours mostly begin alike."""
+    table = _summed(counts).sort_by([(name, "ascending") for name in ("bucket", "lang", "phrase")])
+    bucket = table["bucket"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+    rows = []
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(bucket)]):
+        part = table.slice(start, end - start)
+        langs = part["lang"].value_counts()
+        phrases = _BREAK.join(part["phrase"].to_pylist())
+        n = part["n"].to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+        rows.append((
+            int(bucket[start]), langs.field("values").to_pylist(), langs.field("counts").to_pylist(), len(phrases),
+            pa.compress(phrases, "zstd", asbytes=True), pa.compress(n, "zstd", asbytes=True),
+        ))
+    types = [pa.int32(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary()]
+    return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], ["bucket", "langs", "sizes", "length", "phrases", "n"])
+
+
+def _unpacked_phrases(bucket: int, langs: list[str], sizes: list[int], length: int, phrases: bytes, n: bytes) -> pa.Table:
+    """The table (bucket, lang, phrase, n) of a row of _packed_phrases."""
+    size = sum(sizes)
+    counts = np.frombuffer(pa.decompress(n, 8 * size, "zstd"), np.uint8).reshape(8, -1)
+    return pa.table({
+        "bucket": np.full(size, bucket, np.int32), "lang": pa.array(np.repeat(np.array(langs, object), sizes), pa.string()),
+        "phrase": pa.array(pa.decompress(phrases, length, "zstd", asbytes=True).split(_BREAK), pa.binary()),
+        "n": np.ascontiguousarray(counts.T).view("<i8").ravel(),
+    })
+
+
 def _phrases(docs: DataFrame, proposed: PhraseFilter, counted: PhraseFilter) -> DataFrame:
-    """(lang, phrase, length, n) of all phrases that are proposed or didn't count before; length 0: the number of words."""
+    """(lang, phrase, length, n) of all phrases that are proposed or didn't count before; length 0: the number of words.
+
+    Every task has most of the frequent phrases, so they travel packed by bucket, as in _frequent_hashes.
+    """
+    buckets = np.uint64(4 * docs.rdd.getNumPartitions())
 
-    def rows(lang: str, length: int, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
-        return pa.record_batch([*columns, np.full(len(n), length, np.int32), n], ["lang", "phrase", "length", "n"])
+    def table(lang: str, bucket: np.ndarray, phrases: list[bytes], n: np.ndarray) -> pa.Table:
+        return pa.table({"bucket": bucket.astype(np.int32), "lang": pa.array([lang] * len(n), pa.string()), "phrase": pa.array(phrases, pa.binary()), "n": n})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for lang, words in _groups(batches):
-            yield rows(lang, 0, [b""], np.array([np.count_nonzero(words.place)]))
+            held.append(table(lang, np.zeros(1), [b""], np.array([np.count_nonzero(words.place)])))
             for length, hashes, counts, new in words.phrases(LONGEST, proposed, counted):
                 wanted = np.flatnonzero(counts & (proposed.holds(hashes) | new))
-                _, first, n = np.unique(hashes[wanted], return_index=True, return_counts=True)
+                found, first, n = np.unique(hashes[wanted], return_index=True, return_counts=True)
                 for at in range(0, len(n), 10_000):
                     starts = wanted[first[at : at + 10_000], None] + np.arange(length)
                     phrases = [_BLANK.join([words.words[w] for w in p]) for p in words.place[starts].tolist()]
-                    yield rows(lang, length, phrases, n[at : at + 10_000])
+                    held.append(table(lang, found[at : at + 10_000] % buckets, phrases, n[at : at + 10_000]))
+            if sum(map(len, held)) > HELD_PHRASES // 2:
+                held = [_summed(held)]
+                if len(held[0]) > HELD_PHRASES // 4:
+                    yield _packed_phrases(held)
+                    held = []
+        if held:
+            yield _packed_phrases(held)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, []
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if row[0] != now and held:
+                    yield from rows(held)
+                    held = []
+                now = row[0]
+                held.append(_unpacked_phrases(*row))
+        if held:
+            yield from rows(held)
+
+    def rows(held: list[pa.Table]) -> list[pa.RecordBatch]:
+        found = _summed(held)
+        return found.set_column(2, "phrase", found["phrase"].cast(pa.string())).select(["lang", "phrase", "n"]).to_batches()
 
-    found = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, length int, n bigint")
-    return found.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
+    kinds = "bucket int, langs array<string>, sizes array<bigint>, length bigint, phrases binary, n binary"
+    packed = docs.select("lang", "text").mapInArrow(count, kinds).repartition("bucket").sortWithinPartitions("bucket")
+    length = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return packed.mapInArrow(total, "lang string, phrase string, n bigint").select("lang", "phrase", length.alias("length"), "n")
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, sampled: int = SAMPLED) -> DataFrame:
